@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FACT_COLUMNS
+from skyledger.sources.messages import DECODED_OBSERVATIONS_SQL
 
 
 def hourly_duplicates(data: DataFrame) -> DataFrame:
@@ -58,3 +59,12 @@ def repeated_readings(observations: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("messages"))
         .where(F.col("messages") > 1)
     )
+
+
+REPEATED_READINGS_SQL = f"""
+SELECT location_name, last_updated, count(*) AS messages
+FROM ({DECODED_OBSERVATIONS_SQL}) AS decoded
+WHERE location_name IS NOT NULL AND last_updated IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) > 1
+"""
