@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import marts, reports
+from skyledger.operators import forecast, marts, reports
 from skyledger.sources.tables import HOURLY_WEATHER, read_table
 
 
@@ -155,3 +155,8 @@ def hottest_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def warmest_months_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five city-months with the highest mean temperature."""
     return reports.warmest_months_by_mean(hourly(spark, data_dir))
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature forecast for the week after each city's last reading."""
+    return forecast.forecast_temperature(hourly(spark, data_dir))
