@@ -6,7 +6,8 @@ one small shuffle fit every city at once, however long its record:
 * a climatology: a level for each city, calendar month and hour of day,
   which carries the seasonal and daily cycles;
 * a warming trend: one slope per city, fitted by least squares *within* the
-  month-hour groups (so the seasonal cycle does not leak into the slope);
+  month-hour groups (so the seasonal cycle does not leak into the slope),
+  and only for cities whose record spans several years;
 * persistence: the last observed departure from that baseline, fading with
   an e-folding time of a day.
 
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_HORIZON_HOURS = 168
 PERSISTENCE_HOURS = 24.0
+# Least pooled within-group variance of time (years squared) for a trend to
+# be fitted; records of a few months or scattered weeks give none.
+MIN_TREND_VARIANCE = 1.0
 _DAYS_PER_YEAR = 365.25
 _DAYS_TO_2000 = 10957  # 1970-01-01 to 2000-01-01
 
@@ -70,7 +74,8 @@ def fit_temperature_model(history: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("sy").alias("sy"),
         F.max_by("last", F.col("last.time")).alias("last"),
     )
-    slope = F.when(F.col("wxx") > 1e-9, F.col("wxy") / F.col("wxx")).otherwise(F.lit(0.0))
+    enough = F.col("wxx") >= F.lit(MIN_TREND_VARIANCE) * F.col("n")
+    slope = F.when(enough, F.col("wxy") / F.col("wxx")).otherwise(F.lit(0.0))
     per_city = per_city.select(
         "city",
         slope.alias("slope"),
@@ -133,3 +138,40 @@ def forecast_temperature(
         baseline.alias("baseline_temperature_2m_C"),
         (baseline + F.col("last_anomaly") * fade).alias("forecast_temperature_2m_C"),
     )
+
+
+def forecast_backtest(
+    history: DataFrame,
+    holdout_hours: int = DEFAULT_HORIZON_HOURS,
+    persistence_hours: float = PERSISTENCE_HOURS,
+) -> DataFrame:
+    """Forecast skill per city on its most recent ``holdout_hours``.
+
+    Each city's history is cut ``holdout_hours`` before its last reading; the
+    model is fitted on the part before the cut and its forecasts are compared
+    with the readings after it (hours stored twice are averaged first).
+    Reports the mean absolute error, root mean square error and bias of the
+    forecast, and the mean absolute error of the baseline without
+    persistence, for comparison."""
+    t = F.col("time")
+    readings = history.where(t.isNotNull() & F.col("temperature_2m_C").isNotNull())
+    cuts = readings.groupBy("city").agg(
+        (F.max("time") - F.make_dt_interval(hours=F.lit(holdout_hours))).alias("cut")
+    )
+    marked = readings.join(cuts, "city")
+    train = marked.where(t <= F.col("cut")).drop("cut")
+    actual = (
+        marked.where(t > F.col("cut"))
+        .groupBy("city", "time")
+        .agg(F.avg("temperature_2m_C").alias("actual"))
+    )
+    predicted = forecast_temperature(train, holdout_hours * 2, persistence_hours)
+    scored = predicted.join(actual, ["city", "time"])
+    error = F.col("forecast_temperature_2m_C") - F.col("actual")
+    return scored.groupBy("city").agg(
+        F.count(F.lit(1)).alias("evaluated_hours"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("baseline_temperature_2m_C") - F.col("actual"))).alias("baseline_mae"),
+    )

@@ -68,3 +68,62 @@ WHERE location_name IS NOT NULL AND last_updated IS NOT NULL
 GROUP BY 1, 2
 HAVING count(*) > 1
 """
+
+
+def hourly_coverage(data: DataFrame) -> DataFrame:
+    """How complete each city-year of the fact table is.
+
+    Per city and year: stored rows, distinct hours, days with data, complete
+    days (all 24 hours present), rows beyond the first copy of an hour, and
+    the expected hours of the calendar year that are missing.  Incomplete
+    days and repeated hours are what make the weighted precipitation total of
+    the cloud and rain summary drift from 24 times the rainfall.
+
+    Hours are counted first (one partial row per city-hour), then days, then
+    years, so every shuffle after the first carries aggregates."""
+    time = F.col("time")
+    per_hour = data.groupBy("city", time.alias("time")).agg(F.count(F.lit(1)).alias("copies"))
+    per_day = per_hour.groupBy("city", F.year("time").alias("year"), F.to_date("time").alias("day")).agg(
+        F.sum("copies").alias("rows"),
+        F.count("time").alias("hours"),
+    )
+    per_year = per_day.groupBy("city", "year").agg(
+        F.sum("rows").alias("stored_rows"),
+        F.sum("hours").alias("distinct_hours"),
+        F.count("day").alias("days"),
+        F.count_if(F.col("hours") == 24).alias("complete_days"),
+    )
+    year_start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    days_in_year = F.datediff(F.date_add(F.add_months(year_start, 12), 0), year_start)
+    return per_year.select(
+        "city",
+        "year",
+        "stored_rows",
+        "distinct_hours",
+        "days",
+        "complete_days",
+        (F.col("stored_rows") - F.col("distinct_hours")).alias("repeated_rows"),
+        (days_in_year * 24 - F.col("distinct_hours")).cast("bigint").alias("missing_hours"),
+    )
+
+
+HOURLY_COVERAGE_SQL = """
+WITH per_hour AS (
+    SELECT city, time, count(*) AS copies FROM hourly_weather GROUP BY city, time
+),
+per_day AS (
+    SELECT city, CAST(year(time) AS INTEGER) AS year, CAST(time AS DATE) AS day,
+           sum(copies) AS rows, count(time) AS hours
+    FROM per_hour GROUP BY 1, 2, 3
+)
+SELECT city, year,
+       CAST(sum(rows) AS BIGINT) AS stored_rows,
+       CAST(sum(hours) AS BIGINT) AS distinct_hours,
+       count(day) AS days,
+       count_if(hours = 24) AS complete_days,
+       CAST(sum(rows) - sum(hours) AS BIGINT) AS repeated_rows,
+       CAST((make_date(year + 1, 1, 1) - make_date(year, 1, 1)) * 24 - sum(hours) AS BIGINT)
+           AS missing_hours
+FROM per_day
+GROUP BY city, year
+"""

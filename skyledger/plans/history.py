@@ -160,3 +160,8 @@ def warmest_months_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature forecast for the week after each city's last reading."""
     return forecast.forecast_temperature(hourly(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error per city on the last week of its history."""
+    return forecast.forecast_backtest(hourly(spark, data_dir))

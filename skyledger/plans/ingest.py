@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import marts
+from skyledger.operators.quality import hourly_coverage as find_hourly_coverage
 from skyledger.operators.quality import hourly_duplicates as find_hourly_duplicates
 from skyledger.plans.storage import (
     CLOUDY_SEASON_TABLE,
@@ -142,3 +143,8 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-hours stored more than once in ``hourly_weather``."""
     return find_hourly_duplicates(read_table(spark, data_dir, HOURLY_WEATHER))
+
+
+def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, distinct, missing and repeated hours per city and year."""
+    return find_hourly_coverage(read_table(spark, data_dir, HOURLY_WEATHER))

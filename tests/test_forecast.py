@@ -60,3 +60,24 @@ def test_trend_matches_numpy_within_group_fit(spark):
         dx = frame.x - g.x.transform("mean")
         dy = frame.temperature_2m_C - g.temperature_2m_C.transform("mean")
         assert math.isclose(fitted[city], float((dx * dy).sum() / (dx * dx).sum()), rel_tol=1e-6)
+
+
+def test_short_record_gets_no_trend(spark):
+    # Made-up record: three weeks of one city, far too short for a trend.
+    weeks = spark.range(21 * 24).select(
+        F.lit("CCC").alias("city"),
+        F.expr("TIMESTAMP_NTZ'2020-04-01 00:00:00' + make_dt_interval(0, CAST(id AS INT))").alias("time"),
+        (F.col("id") / 24.0).alias("temperature_2m_C"),
+    )
+    _, cities = fit_temperature_model(weeks)
+    assert cities.first().slope == 0.0
+
+
+def test_backtest_scores_the_held_out_week(spark):
+    from skyledger.operators.forecast import forecast_backtest
+
+    scores = {r.city: r for r in forecast_backtest(_series(spark).drop("id")).collect()}
+    assert set(scores) == {"AAA", "BBB"}
+    for row in scores.values():
+        assert row.evaluated_hours == 168
+        assert row.mae < 2.5 and row.rmse >= row.mae
