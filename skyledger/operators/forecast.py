@@ -22,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
+from skyledger.session import cut_lineage
+
 DEFAULT_HORIZON_HOURS = 168
 PERSISTENCE_HOURS = 24.0
 # Least pooled within-group variance of time (years squared) for a trend to
@@ -66,6 +69,9 @@ def fit_temperature_model(history: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.max_by(F.struct("time", "month", "hour", "x", "y"), "time").alias("last"),
     )
+    # At most 288 rows per city, feeding every later step: stored once so the
+    # history is scanned once.
+    groups = cut_lineage(groups)
     per_city = groups.groupBy("city").agg(
         F.sum(F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")).alias("wxx"),
         F.sum(F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")).alias("wxy"),
@@ -155,10 +161,12 @@ def forecast_backtest(
     persistence, for comparison."""
     t = F.col("time")
     readings = history.where(t.isNotNull() & F.col("temperature_2m_C").isNotNull())
-    cuts = readings.groupBy("city").agg(
-        (F.max("time") - F.make_dt_interval(hours=F.lit(holdout_hours))).alias("cut")
+    cuts = cut_lineage(
+        readings.groupBy("city").agg(
+            (F.max("time") - F.make_dt_interval(hours=F.lit(holdout_hours))).alias("cut")
+        )
     )
-    marked = readings.join(cuts, "city")
+    marked = join_lookup(readings, cuts, ["city"])
     train = marked.where(t <= F.col("cut")).drop("cut")
     actual = (
         marked.where(t > F.col("cut"))

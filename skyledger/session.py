@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime coalescing
 # and skew splitting), UTC for the live event times, no web UI.
@@ -38,3 +40,19 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from the stored result.
+
+    Used for small intermediate results that feed several branches of a plan,
+    so the large input behind them is scanned once.  The result is a reliable
+    checkpoint in ``spark.checkpoint.dir`` when the cluster names one, else a
+    Parquet table written under :func:`shared_root`; both survive the loss of
+    an executor."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/skyledger-lineage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
