@@ -7,7 +7,7 @@ duplicates every hour, and the live topic carries a reading once per poll.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import FACT_COLUMNS
@@ -19,20 +19,22 @@ def hourly_duplicates(data: DataFrame) -> DataFrame:
     distinct versions (all 43 columns compared, NULL equal to NULL) they have.
     ``versions = 1`` means exact repeats; more means conflicting values.
 
-    The rows are shuffled once, by city and hour: a windowed count finds the
-    repeated hours, and both following aggregations reuse that partitioning,
-    so no second exchange happens.  Hours, not cities, spread the work, so a
-    city holding a third of the rows is still split across all tasks."""
+    Two aggregations, each with a map-side partial step: exact copies collapse
+    inside every task before the first shuffle, and the second shuffle carries
+    one partial count per hour and task.  So even an hour stored in a third
+    of all rows, as copies or as conflicting versions, never lands whole in
+    one task."""
     key = ["city", "time"]
     others = [c for c in FACT_COLUMNS if c not in key]
-    repeated = (
+    versions = (
         data.where(F.col("time").isNotNull())
-        .withColumn("stored", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-        .where(F.col("stored") > 1)
+        .groupBy(*key, *others)
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
-    versions = repeated.groupBy(*key, *others).agg(F.count(F.lit(1)).alias("copies"))
-    return versions.groupBy(*key).agg(
-        F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions")
+    return (
+        versions.groupBy(*key)
+        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions"))
+        .where(F.col("row_count") > 1)
     )
 
 

@@ -1,6 +1,6 @@
 """Physical plan properties the jobs rely on at scale: pruned scans, pushed
 time bounds, no Python evaluation, partial top-k before the shuffle, and a
-single shuffle for the repeated-hours check."""
+map-side combine before every shuffle of the repeated-hours check."""
 
 from __future__ import annotations
 
@@ -70,9 +70,11 @@ def test_top_k_limited_before_shuffle(spark, sf0001, job):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-def test_repeated_hours_shuffle_once(spark, sf0001):
+def test_repeated_hours_combine_before_each_shuffle(spark, sf0001):
     plan = _plan(ingest.hourly_duplicates(spark, sf0001))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    assert len(re.findall(r"partial_count|partial_sum", plan)) >= 2
+    assert "Window" not in plan
 
 
 def test_top_months_avoid_full_sort(spark, sf0001):
