@@ -17,6 +17,7 @@ from skyledger.operators.quality import repeated_readings as find_repeated_readi
 from skyledger.plans.ingest import table_counts
 from skyledger.plans.storage import Warehouse
 from skyledger.schemas import OBSERVATION_COLUMNS, PROCESSED_COLUMNS
+from skyledger.session import cut_lineage
 from skyledger.sources.messages import (
     archived_records,
     decode_observations,
@@ -204,7 +205,8 @@ def window_backfill_into(warehouse: Warehouse, processed: DataFrame) -> None:
     """Rebuild the three window tables in one batch from processed observations,
     replacing their contents: every reading counts (no watermark) and each
     window gets one revision, tagged batch 0."""
-    summary = windows.sliding_window_summary(processed)
+    # Computed once and stored; each table write then reads the stored summary.
+    summary = cut_lineage(windows.sliding_window_summary(processed))
     for measure, table in consumer.WINDOW_TABLES.items():
         rows = summary.select("location_name", measure, "window_start", "window_end")
         warehouse.overwrite(rows.withColumn("batch_id", F.lit(0).cast("bigint")), table, ("batch_id",))
