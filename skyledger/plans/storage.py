@@ -79,6 +79,12 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def register_views(self, names: list[str]) -> None:
+        """Expose stored tables as temporary views of the session, so they can
+        be queried by name with ``spark.sql``."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def row_count(self, name: str) -> int:
         """Number of rows stored in a table (answered from Parquet footers)."""
         return self.read(name).count()

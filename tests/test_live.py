@@ -141,8 +141,13 @@ def test_replayed_batch_replaces_its_own_output(spark, sf0001):
         consumer.run_until_done([consumer.start_flat_tables(messages.archived_records(spark, path), warehouse, None)])
 
     replay_archive(spark, records, warehouse.path("_landing"), 3, run)
-    commits = sorted(glob.glob(warehouse.checkpoint_path(consumer.FLAT_QUERY) + "/commits/[0-9]*"))
-    os.remove(commits[-1])  # the test's own checkpoint: drop the last commit marker
+    folder = warehouse.checkpoint_path(consumer.FLAT_QUERY) + "/commits"
+    last = max(int(os.path.basename(p)) for p in glob.glob(folder + "/[0-9]*"))
+    # The test's own checkpoint: drop the last commit marker and its checksum,
+    # as if the run had stopped after writing the batch but before recording it.
+    for path in (f"{folder}/{last}", f"{folder}/.{last}.crc"):
+        if os.path.exists(path):
+            os.remove(path)
     run(warehouse.path("_landing"))
     stored = warehouse.read(consumer.RAW_TABLE).select(*OBSERVATION_COLUMNS)
     expected = messages.decode_observations(records)
