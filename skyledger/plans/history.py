@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import forecast, marts, reports
+from skyledger.plans.storage import CLOUDY_SEASON_TABLE, WIND_TABLE, WINTER_TABLE, Warehouse
 from skyledger.sources.tables import HOURLY_WEATHER, read_table
 
 
@@ -20,23 +21,33 @@ def hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HOURLY_WEATHER)
 
 
-# Summary tables
+# Summary tables: each job replaces its whole stored table and returns it.
+
+
+def _replace_summary(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse.for_run(spark, name)
+    warehouse.overwrite(rows, name)
+    return warehouse.read(name)
 
 
 def winter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winter summary: mean temperature, apparent temperature, snow depth and
-    snowfall per city, year and winter flag."""
-    return marts.winter_summary(hourly(spark, data_dir))
+    snowfall per city, year and winter flag; replaces the ``winter`` table."""
+    return _replace_summary(spark, WINTER_TABLE, marts.winter_summary(hourly(spark, data_dir)))
 
 
 def daily_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wind summary: daily means of 10 m gusts, 100 m and 10 m wind speed."""
-    return marts.daily_wind(hourly(spark, data_dir))
+    """Wind summary: daily means of 10 m gusts, 100 m and 10 m wind speed;
+    replaces the ``wind`` table."""
+    return _replace_summary(spark, WIND_TABLE, marts.daily_wind(hourly(spark, data_dir)))
 
 
 def yearly_cloud_precip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cloud and rain summary: cloudy days and the weighted precipitation total."""
-    return marts.yearly_cloud_precip(hourly(spark, data_dir))
+    """Cloud and rain summary: cloudy days and the weighted precipitation
+    total; replaces the ``cloudy_season`` table."""
+    return _replace_summary(
+        spark, CLOUDY_SEASON_TABLE, marts.yearly_cloud_precip(hourly(spark, data_dir))
+    )
 
 
 def yearly_rainfall_plain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,18 @@ def broker_records(
     return reader.load()
 
 
+def publish_to_broker(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write ``(key, value)`` messages, such as :func:`encode_observations`
+    output, to a Kafka topic.  Needs the Spark Kafka connector."""
+    (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 def _leaf_sql(path: tuple[str, ...], dtype: T.DataType) -> str:
     """SQL reading one message leaf from JSON text ``v``: NULL when missing,
     null, or of another JSON type."""
@@ -169,5 +181,6 @@ __all__ = [
     "broker_records",
     "decode_observations",
     "encode_observations",
+    "publish_to_broker",
     "trim_observations",
 ]

@@ -22,7 +22,7 @@ def _read_schemas(plan: str) -> list[str]:
 BATCH_JOBS = [
     getattr(history, name)
     for name in (
-        "winter_summary", "daily_wind", "yearly_cloud_precip", "yearly_rainfall_plain",
+        "yearly_rainfall_plain",
         "compass_direction", "wind_by_direction", "wind_rose_by_city", "yearly_avg_temp",
         "yearly_avg_temp_since_1980", "windiest_winter_days", "windiest_winter_days_per_city",
         "windiest_winter_days_global", "cloudy_days_rank", "peak_wind_hours", "peak_wind_days",
@@ -88,3 +88,14 @@ def test_forecast_reads_history_once(spark, sf0001):
     df = history.temperature_forecast(spark, sf0001)
     df.collect()
     assert "FileScan" not in _plan(df)
+
+
+@pytest.mark.parametrize("build", ["winter_summary", "daily_wind", "yearly_cloud_precip"])
+def test_summary_transforms_prune_and_stay_in_jvm(spark, sf0001, build):
+    from skyledger.operators import marts
+    from skyledger.sources.tables import read_table
+
+    plan = _plan(getattr(marts, build)(read_table(spark, sf0001, "hourly_weather")))
+    assert not re.search(r"EvalPython|PythonUDF", plan)
+    (schema,) = _read_schemas(plan)
+    assert len(schema.split(",")) <= 6
