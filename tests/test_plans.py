@@ -15,8 +15,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _read_schemas(plan: str) -> list[str]:
-    return re.findall(r"ReadSchema: struct<(.*?)>(?:,|\n|$)", plan)
+def _scanned_columns(plan: str) -> list[list[str]]:
+    """Columns each Parquet scan of the plan reads."""
+    scans = re.findall(r"FileScan parquet [^\[]*\[([^\]]*)\]", plan)
+    return [sorted(c.split("#")[0] for c in scan.split(",")) for scan in scans]
 
 
 BATCH_JOBS = [
@@ -42,8 +44,7 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(history.yearly_avg_temp(spark, sf0001))
-    (schema,) = _read_schemas(plan)
-    assert sorted(c.split(":")[0] for c in schema.split(",")) == ["city", "temperature_2m_C", "time"]
+    assert _scanned_columns(plan) == [["city", "temperature_2m_C", "time"]]
 
 
 @pytest.mark.parametrize(
@@ -97,5 +98,5 @@ def test_summary_transforms_prune_and_stay_in_jvm(spark, sf0001, build):
 
     plan = _plan(getattr(marts, build)(read_table(spark, sf0001, "hourly_weather")))
     assert not re.search(r"EvalPython|PythonUDF", plan)
-    (schema,) = _read_schemas(plan)
-    assert len(schema.split(",")) <= 6
+    (columns,) = _scanned_columns(plan)
+    assert len(columns) <= 6
