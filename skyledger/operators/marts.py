@@ -204,3 +204,65 @@ SELECT city, {_SECTOR_SQL} AS wind_direction_cardinal,
 FROM hourly_weather
 GROUP BY 1, 2
 """
+
+
+# Measures the three summary tables average or sum, rolled up per city and day.
+_ROLLUP_MEASURES = (
+    "temperature_2m_C",
+    "apparent_temperature_C",
+    "snow_depth_m",
+    "snowfall_cm",
+    "wind_gusts_10m_kmh",
+    "wind_speed_100m_kmh",
+    "wind_speed_10m_kmh",
+    "precipitation_mm",
+)
+
+
+def daily_rollup(data: DataFrame) -> DataFrame:
+    """Per city and day: stored hours, cloudy hours, and the sum and count of
+    every measure the summary tables need.
+
+    The year, winter flag and day label are functions of the day, so all
+    three summary tables can be rebuilt from this rollup, which is about 24
+    times smaller than the hourly facts, with one scan of the facts."""
+    sums = []
+    for m in _ROLLUP_MEASURES:
+        sums += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
+    return data.groupBy("city", F.to_date(F.col("time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.count_if(F.col("cloud_cover_percent") > 50).alias("cloudy_hours"),
+        *sums,
+    )
+
+
+def _mean(measure: str):
+    total, n = F.sum(f"sum_{measure}"), F.sum(f"n_{measure}")
+    return F.when(n > 0, total / n)
+
+
+def summaries_from_rollup(daily: DataFrame) -> dict[str, DataFrame]:
+    """The winter, wind and cloud-and-rain summary tables from :func:`daily_rollup`,
+    keyed by table name; each equals its direct transform over the facts."""
+    day = F.col("day")
+    winter = daily.groupBy(
+        "city", F.year(day).alias("year"), winter_flag(day).alias("winter")
+    ).agg(
+        _mean("temperature_2m_C").alias("avg_temperature"),
+        _mean("apparent_temperature_C").alias("avg_apparent_temperature"),
+        _mean("snow_depth_m").alias("avg_snow_depth"),
+        _mean("snowfall_cm").alias("avg_snowfall"),
+    )
+    wind = daily.select(
+        "city",
+        day_label(day).alias("day"),
+        *[
+            F.when(F.col(f"n_{m}") > 0, F.col(f"sum_{m}") / F.col(f"n_{m}")).alias(f"avg_{m}")
+            for m in ("wind_gusts_10m_kmh", "wind_speed_100m_kmh", "wind_speed_10m_kmh")
+        ],
+    )
+    cloudy = daily.groupBy("city", F.year(day).alias("year")).agg(
+        _cloudy_days(F.sum("cloudy_hours")),
+        F.round(F.sum(F.col("hours") * F.col("sum_precipitation_mm")), 2).alias("total_precipitation_mm"),
+    )
+    return {"winter": winter, "wind": wind, "cloudy_season": cloudy}

@@ -29,6 +29,7 @@ from skyledger.plans.storage import (
     Warehouse,
 )
 from skyledger.schemas import FACT_SCHEMA
+from skyledger.session import cut_lineage
 from skyledger.sources.csv_exports import audit_exports, parse_exports
 from skyledger.sources.tables import CITY_SOURCES, HOURLY_CSV_LINES, HOURLY_WEATHER, read_table
 
@@ -70,9 +71,14 @@ def replace_cities_into(warehouse: Warehouse, rows: DataFrame) -> None:
 
 def refresh_marts_into(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Rebuild and overwrite the three summary tables from ``facts`` and
-    report ``(table_name, row_count)`` read back from what was stored."""
-    for name, build in SUMMARY_TABLES:
-        warehouse.overwrite(build(facts), name)
+    report ``(table_name, row_count)`` read back from what was stored.
+
+    The facts are scanned once into a per-city-day rollup, stored, and the
+    three tables are built from it."""
+    daily = cut_lineage(marts.daily_rollup(facts))
+    summaries = marts.summaries_from_rollup(daily)
+    for name, _ in SUMMARY_TABLES:
+        warehouse.overwrite(summaries[name], name)
     return table_counts(warehouse, [name for name, _ in SUMMARY_TABLES])
 
 

@@ -47,3 +47,18 @@ def test_matches_reference_sql(spark, job, sql, ordered, folder, sf001, odd_dir)
     actual = job(spark, data_dir).toPandas()
     expected = duckdb_result(data_dir, sql)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summaries_from_rollup_equal_direct_transforms(spark, folder, sf001, odd_dir):
+    from skyledger.sources.tables import read_table
+
+    facts = read_table(spark, sf001 if folder == "sf0.01" else odd_dir, "hourly_weather")
+    derived = marts.summaries_from_rollup(marts.daily_rollup(facts))
+    direct = {
+        "winter": marts.winter_summary(facts),
+        "wind": marts.daily_wind(facts),
+        "cloudy_season": marts.yearly_cloud_precip(facts),
+    }
+    for name, expected in direct.items():
+        assert_same_rows(derived[name].toPandas(), expected.toPandas())
