@@ -1,5 +1,5 @@
 """Summary tables and reports over the hourly fact table, each compared with
-its reference SQL run by DuckDB over the same Parquet files."""
+a SQL statement run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from skyledger.operators import marts, reports
 from skyledger.plans import history
 from tests.compare import assert_same_rows, duckdb_result
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, SQL statement of the same result, whether the row order is part of the result)
 CASES = [
     (history.winter_summary, marts.WINTER_SUMMARY_SQL, False),
     (history.daily_wind, marts.DAILY_WIND_SQL, False),
@@ -42,7 +42,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, ordered, folder, sf001, odd_dir):
+def test_matches_sql(spark, job, sql, ordered, folder, sf001, odd_dir):
     data_dir = sf001 if folder == "sf0.01" else odd_dir
     actual = job(spark, data_dir).toPandas()
     expected = duckdb_result(data_dir, sql)

@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,columns", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, sql, columns, folder, sf001, odd_dir):
+def test_matches_sql(spark, job, sql, columns, folder, sf001, odd_dir):
     data_dir = sf001 if folder == "sf0.01" else odd_dir
     actual = job(spark, data_dir)
     expected = duckdb_result(data_dir, sql)
