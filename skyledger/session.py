@@ -17,6 +17,18 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Extra settings for the live consumer.  Window state lives in RocksDB on
+# local disk with changelog checkpoints, instead of executor memory, so the
+# number of open location-windows is not limited by heap.  Both must be set
+# before a query first starts with a new checkpoint.
+LIVE_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "skyledger", master: str | None = None, **conf: str) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``conf``; on a cluster leave
     ``master`` unset and let ``spark-submit`` decide."""

@@ -14,7 +14,9 @@ only its own partition (dynamic partition overwrite).  ``foreachBatch`` is
 at-least-once: after a failure between writing and committing, Spark replays
 the batch with the same id, and the replay overwrites what it wrote before
 instead of doubling it.  Source offsets and aggregation state live in the
-checkpoint, so a restart resumes after the last committed batch.
+checkpoint, so a restart resumes after the last committed batch.  The number
+of state partitions (``spark.sql.shuffle.partitions``) is fixed when a
+checkpoint is first created; size it for the expected open windows.
 
 Run ``python -m skyledger.streaming.consumer --help`` for the command line.
 """
@@ -166,7 +168,7 @@ def read_all_revisions(warehouse: Warehouse) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     """Run the consumer until it is stopped."""
-    from skyledger.session import build_session
+    from skyledger.session import LIVE_CONF, build_session
     from skyledger.sources.messages import archived_records, broker_records
 
     parser = argparse.ArgumentParser(description=main.__doc__)
@@ -176,7 +178,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="raw")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
     args = parser.parse_args(argv)
-    spark = build_session("skyledger-live")
+    spark = build_session("skyledger-live", **LIVE_CONF)
     if args.archive:
         records = archived_records(spark, args.archive)
     else:

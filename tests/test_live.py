@@ -19,6 +19,7 @@ from skyledger.operators.quality import REPEATED_READINGS_SQL
 from skyledger.plans import live
 from skyledger.plans.storage import Warehouse
 from skyledger.schemas import OBSERVATION_COLUMNS, RECORD_SCHEMA
+from skyledger.session import LIVE_CONF
 from skyledger.sources import messages
 from skyledger.sources.tables import read_table
 from skyledger.streaming import consumer
@@ -102,7 +103,8 @@ def _record(offset, location, last_updated, precip=0.5):
     )
 
 
-def test_late_rows_reach_only_open_windows(spark):
+@pytest.mark.parametrize("state_store", ["default", "rocksdb"])
+def test_late_rows_reach_only_open_windows(spark, state_store):
     """One location, one slice per micro-batch: the 11:20 reading arrives after
     the watermark passed 11:50 and updates only the windows starting at 11:00
     and 11:15; the 09:00 reading is too late for all of its windows."""
@@ -121,9 +123,17 @@ def test_late_rows_reach_only_open_windows(spark):
         queries = [consumer.start_window_tables(messages.archived_records(spark, path), warehouse, None)]
         consumer.run_until_done(queries)
 
-    for low, high in bounds:
-        records.where((F.col("offset") >= low) & (F.col("offset") < high)).write.mode("append").parquet(landing)
-        run(landing)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    if state_store == "rocksdb":
+        spark.conf.set(key, LIVE_CONF[key])
+    try:
+        for low, high in bounds:
+            part = records.where((F.col("offset") >= low) & (F.col("offset") < high))
+            part.write.mode("append").parquet(landing)
+            run(landing)
+    finally:
+        spark.conf.set(key, previous)
     revisions = consumer.read_all_revisions(warehouse)
     final = revisions.agg(F.max("batch_id")).first()[0]
     last = revisions.where(F.col("batch_id") == final).orderBy("window_start").collect()
