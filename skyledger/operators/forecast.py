@@ -40,6 +40,13 @@ def _years(time: Column) -> Column:
     return (days + F.hour(time) / F.lit(24.0)) / F.lit(_DAYS_PER_YEAR)
 
 
+def _hours_between(later: Column, earlier: Column) -> Column:
+    """Whole hours from ``earlier`` to ``later``, independent of the session
+    time zone."""
+    days = F.datediff(F.to_date(later), F.to_date(earlier))
+    return days * F.lit(24) + F.hour(later) - F.hour(earlier)
+
+
 def _observations(history: DataFrame) -> DataFrame:
     t = F.col("time")
     return history.where(t.isNotNull() & F.col("temperature_2m_C").isNotNull()).select(
@@ -111,6 +118,32 @@ def fit_temperature_model(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return levels, cities
 
 
+def predict_temperature(
+    levels: DataFrame,
+    cities: DataFrame,
+    hours: DataFrame,
+    persistence_hours: float = PERSISTENCE_HOURS,
+) -> DataFrame:
+    """Model temperatures for the ``(city, time)`` rows of ``hours``.
+
+    Adds ``lead_hours`` (hours after the city's last reading),
+    ``baseline_temperature_2m_C`` (climatology plus trend) and
+    ``forecast_temperature_2m_C`` (baseline plus fading persistence)."""
+    keyed = hours.join(cities, "city").withColumns(
+        {"month": F.month("time"), "hour": F.hour("time")}
+    )
+    joined = keyed.join(levels, ["city", "month", "hour"], "left")
+    lead = _hours_between(F.col("time"), F.col("last_time"))
+    baseline = F.coalesce(F.col("level"), F.col("city_level")) + F.col("slope") * _years(F.col("time"))
+    fade = F.exp(-F.greatest(lead, F.lit(0.0)) / F.lit(persistence_hours))
+    return joined.select(
+        *hours.columns,
+        lead.alias("lead_hours"),
+        baseline.alias("baseline_temperature_2m_C"),
+        (baseline + F.col("last_anomaly") * fade).alias("forecast_temperature_2m_C"),
+    )
+
+
 def forecast_temperature(
     history: DataFrame,
     horizon_hours: int = DEFAULT_HORIZON_HOURS,
@@ -125,25 +158,11 @@ def forecast_temperature(
     levels, cities = fit_temperature_model(history)
     hours = cities.select(
         "city",
-        "slope",
-        "city_level",
-        "last_anomaly",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("lead_hours"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"),
         "last_time",
-    ).withColumn(
-        "time", F.col("last_time") + F.make_dt_interval(hours=F.col("lead_hours"))
-    )
-    keyed = hours.withColumn("month", F.month("time")).withColumn("hour", F.hour("time"))
-    joined = keyed.join(levels, ["city", "month", "hour"], "left")
-    baseline = F.coalesce(F.col("level"), F.col("city_level")) + F.col("slope") * _years(F.col("time"))
-    fade = F.exp(-F.col("lead_hours") / F.lit(persistence_hours))
-    return joined.select(
-        "city",
-        "time",
-        "lead_hours",
-        baseline.alias("baseline_temperature_2m_C"),
-        (baseline + F.col("last_anomaly") * fade).alias("forecast_temperature_2m_C"),
-    )
+    ).select("city", (F.col("last_time") + F.make_dt_interval(hours=F.col("step"))).alias("time"))
+    predicted = predict_temperature(levels, cities, hours, persistence_hours)
+    return predicted
 
 
 def forecast_backtest(
@@ -173,8 +192,8 @@ def forecast_backtest(
         .groupBy("city", "time")
         .agg(F.avg("temperature_2m_C").alias("actual"))
     )
-    predicted = forecast_temperature(train, holdout_hours * 2, persistence_hours)
-    scored = predicted.join(actual, ["city", "time"])
+    levels, cities = fit_temperature_model(train)
+    scored = predict_temperature(levels, cities, actual, persistence_hours)
     error = F.col("forecast_temperature_2m_C") - F.col("actual")
     return scored.groupBy("city").agg(
         F.count(F.lit(1)).alias("evaluated_hours"),
