@@ -62,9 +62,11 @@ def export_headers(lines: DataFrame) -> DataFrame:
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines after the header, with their fields split out."""
+    """Non-empty lines after the header (or of unknown position), with their
+    fields split out."""
     text = _text(F.col("line"))
-    return lines.where((F.col("line_no") > 1) & (text != "")).select(
+    after_header = F.col("line_no").isNull() | (F.col("line_no") > 1)
+    return lines.where(after_header & (text != "")).select(
         "file_name", _fields(text).alias("fields")
     )
 
@@ -166,23 +168,26 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
     )
 
 
+def _is_header_text(line: Column) -> Column:
+    """True for a header line: its first field is ``time``, or it names a
+    unit-bearing column such as ``temperature_2m (°C)``."""
+    text = F.regexp_replace(_text(line), "^" + BYTE_ORDER_MARK, "")
+    return (F.split(text, ",", 2).getItem(0) == F.lit(TIME_HEADER)) | text.contains(" (")
+
+
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read CSV export files from storage into the lines layout
     ``(file_name, line_no, line)``.
 
-    Each file is read whole by one task and split into numbered lines, which
-    keeps the header next to its data; exports are per city and period, so a
-    file stays small however large the collection grows."""
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
-    numbered = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line")
-    )
-    # A final line feed leaves one empty piece after it, which is not a line.
-    return numbered.where(F.col("line") != "").select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    Files are read line by line in splits, so a large export is spread over
+    many tasks.  A split read does not know line positions: header lines
+    (recognised by their text) get ``line_no`` 1, every other line NULL,
+    which the parser and the audit treat as a data line."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )
+    header = F.when(_is_header_text(F.col("line")), F.lit(1).cast("bigint"))
+    return lines.select("file_name", header.alias("line_no"), "line")
 
 
 __all__ = [
