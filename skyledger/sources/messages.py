@@ -35,10 +35,15 @@ def decode_observations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
     ``keep`` names record columns (such as ``topic``, ``partition`` and
     ``offset``) carried in front of the fields.  Text is kept exactly as sent.
-    Only the fields a later step uses are parsed: Catalyst prunes the JSON
-    schema to them."""
+
+    The parsed message passes through a one-row generator (``inline`` of a
+    one-element array).  Without it the optimizer pushes filters on decoded
+    fields, such as the windows' test for a usable event time, below the
+    projection by copying the parse into the filter, and every payload is
+    parsed twice."""
     message = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA)
-    parsed = records.select(*keep, message.alias("_message"))
+    row = F.struct(*[F.col(c) for c in keep], message.alias("_message"))
+    parsed = records.select(F.inline(F.array(row)))
     leaves = [
         F.col("_message." + ".".join(path)).alias(name) for path, name, _ in OBSERVATION_LEAVES
     ]

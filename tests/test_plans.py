@@ -100,3 +100,13 @@ def test_summary_transforms_prune_and_stay_in_jvm(spark, sf0001, build):
     assert not re.search(r"EvalPython|PythonUDF", plan)
     (columns,) = _scanned_columns(plan)
     assert len(columns) <= 6
+
+
+def test_window_summary_parses_each_payload_once(spark, sf0001):
+    from skyledger.operators.windows import sliding_window_summary
+    from skyledger.sources.messages import decode_observations
+    from skyledger.sources.tables import read_table
+
+    records = read_table(spark, sf0001, "observation_messages")
+    plan = _plan(sliding_window_summary(decode_observations(records)))
+    assert plan.count("from_json(") == 1
