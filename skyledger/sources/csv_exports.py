@@ -111,7 +111,8 @@ def parse_exports(
 def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
     """One row per export file: its city (NULL if unmapped), data lines, the
     expected columns its header lacks, the header texts nobody expects, and
-    how many data lines have fewer or more fields than the header.
+    how many data lines have fewer or more fields than the header.  A file
+    without a header line lacks every expected column.
 
     Lines are first counted per file and field count (a map-side partial
     aggregation), so only a handful of rows per file meet the header lookup."""
@@ -140,7 +141,7 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     counted = (
-        shapes.join(headers.select("file_name", "header_fields"), "file_name")
+        shapes.join(headers.select("file_name", "header_fields"), "file_name", "left")
         .groupBy("file_name")
         .agg(
             F.sum("lines").alias("data_lines"),
@@ -152,16 +153,20 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
             ),
         )
     )
+    # Every file seen, with a header line or with data lines only.
+    files = headers.select("file_name").unionByName(counted.select("file_name")).distinct()
     zero = F.lit(0).cast("bigint")
+    no_header_missing = F.array_sort(F.array(*[F.lit(c) for c in EXPECTED_COLUMNS]))
     return (
-        headers.join(counted, "file_name", "left")
+        files.join(headers, "file_name", "left")
+        .join(counted, "file_name", "left")
         .join(city_sources.select("file_name", "city"), "file_name", "left")
         .select(
             "file_name",
             "city",
             F.coalesce("data_lines", zero).alias("data_lines"),
-            "missing_columns",
-            "extra_columns",
+            F.coalesce("missing_columns", no_header_missing).alias("missing_columns"),
+            F.coalesce("extra_columns", F.array().cast("array<string>")).alias("extra_columns"),
             F.coalesce("short_lines", zero).alias("short_lines"),
             F.coalesce("long_lines", zero).alias("long_lines"),
         )
