@@ -154,3 +154,45 @@ def hourly_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored, distinct, missing and repeated hours per city and year."""
     return find_hourly_coverage(read_table(spark, data_dir, HOURLY_WEATHER))
+
+
+def run_batch_into(
+    warehouse: Warehouse, lines: DataFrame, city_sources: DataFrame, replace_cities: bool = False
+) -> DataFrame:
+    """The batch run against an existing warehouse: ingest CSV export lines
+    into its fact table (appending, or replacing the cities they cover), then
+    rebuild the three summary tables.  Returns rows stored per table."""
+    rows = parse_exports(lines, city_sources)
+    if replace_cities:
+        replace_cities_into(warehouse, rows)
+    else:
+        append_exports_into(warehouse, rows)
+    written = refresh_marts_into(warehouse, read_facts(warehouse))
+    return table_counts(warehouse, [FACT_TABLE]).unionByName(written)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Ingest CSV export files into a warehouse and refresh its summary tables."""
+    import argparse
+
+    from skyledger.session import build_session
+    from skyledger.sources.csv_exports import read_export_files
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--warehouse", required=True, help="folder of the fact and summary tables")
+    parser.add_argument("--exports", required=True, nargs="+", help="CSV export files or folders")
+    parser.add_argument("--city-sources", required=True, help="Parquet table file_name -> city")
+    parser.add_argument("--replace-cities", action="store_true")
+    args = parser.parse_args(argv)
+    spark = build_session("skyledger-batch")
+    result = run_batch_into(
+        Warehouse(spark, args.warehouse),
+        read_export_files(spark, args.exports),
+        spark.read.parquet(args.city_sources),
+        args.replace_cities,
+    )
+    result.show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
