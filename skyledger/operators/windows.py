@@ -177,3 +177,11 @@ SLIDING_TOTAL_PRECIP_SQL = f"""
 SELECT location_name, total_precip_mm, window_start, window_end
 FROM ({SLIDING_WINDOW_SUMMARY_SQL}) AS summary
 """
+
+# Latest revisions after the whole archive was read in one micro-batch: each
+# window has one revision, written by batch 0.
+LATEST_WINDOW_REVISION_SQL = f"""
+SELECT location_name, window_start, window_end, avg_temp_c, max_wind_kph, total_precip_mm,
+       CAST(0 AS BIGINT) AS batch_id
+FROM ({SLIDING_WINDOW_SUMMARY_SQL}) AS summary
+"""

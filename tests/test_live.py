@@ -26,8 +26,6 @@ from skyledger.streaming import consumer
 from skyledger.streaming.replay import replay_archive
 from tests.compare import assert_same_rows, duckdb_result, rows_of
 
-WINDOW_COLUMNS = ["location_name", "window_start", "window_end", *windows.MEASURE_COLUMNS]
-
 CASES = [
     (live.parse_observations, messages.PARSE_OBSERVATIONS_SQL, None),
     (live.trim_observations, messages.TRIM_OBSERVATIONS_SQL, None),
@@ -36,7 +34,7 @@ CASES = [
     (live.repeated_readings, REPEATED_READINGS_SQL, None),
     (live.sliding_window_summary, windows.SLIDING_WINDOW_SUMMARY_SQL, None),
     (live.window_backfill, windows.SLIDING_WINDOW_SUMMARY_SQL, None),
-    (live.latest_window_revision, windows.SLIDING_WINDOW_SUMMARY_SQL, WINDOW_COLUMNS),
+    (live.latest_window_revision, windows.LATEST_WINDOW_REVISION_SQL, None),
     (
         live.sliding_avg_temp,
         windows.SLIDING_WINDOW_SUMMARY_SQL,
