@@ -47,7 +47,14 @@ def consume_archive(spark: SparkSession, archive: str, warehouse: Warehouse, fla
     if flat:
         queries.append(consumer.start_flat_tables(archived_records(spark, archive), warehouse, None))
     if windowed:
-        queries.append(consumer.start_window_tables(archived_records(spark, archive), warehouse, None))
+        queries.append(
+            consumer.start_window_tables(
+                archived_records(spark, archive),
+                warehouse,
+                None,
+                state_partitions=spark.sparkContext.defaultParallelism,
+            )
+        )
     consumer.run_until_done(queries)
 
 

@@ -121,20 +121,36 @@ def start_window_tables(
     warehouse: Warehouse,
     trigger: str | None = DEFAULT_TRIGGER,
     watermark: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the sliding-window query over a stream of topic records."""
+    """Start the sliding-window query over a stream of topic records.
+
+    ``state_partitions`` fixes how many partitions hold the window state when
+    the checkpoint is first created (later restarts keep that number); by
+    default the session's shuffle partition count is used."""
     observations = trim_observations(decode_observations(records))
     windows = sliding_window_summary(observations, watermark=watermark)
-    return _start(windows, WINDOW_QUERY, warehouse, write_window_batch, trigger, "update")
+    spark = records.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        return _start(windows, WINDOW_QUERY, warehouse, write_window_batch, trigger, "update")
+    finally:
+        spark.conf.set(key, previous)
 
 
 def start_consumer(
-    records: DataFrame, warehouse: Warehouse, trigger: str | None = DEFAULT_TRIGGER
+    records: DataFrame,
+    warehouse: Warehouse,
+    trigger: str | None = DEFAULT_TRIGGER,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the flat-table and window queries together on one source."""
     return [
         start_flat_tables(records, warehouse, trigger),
-        start_window_tables(records, warehouse, trigger),
+        start_window_tables(records, warehouse, trigger, state_partitions=state_partitions),
     ]
 
 
@@ -177,13 +193,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers", help="Kafka brokers, host:port,...")
     parser.add_argument("--topic", default="raw")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
+    parser.add_argument("--state-partitions", type=int, help="partitions of the window state")
     args = parser.parse_args(argv)
     spark = build_session("skyledger-live", **LIVE_CONF)
     if args.archive:
         records = archived_records(spark, args.archive)
     else:
         records = broker_records(spark, args.bootstrap_servers, args.topic)
-    queries = start_consumer(records, Warehouse(spark, args.warehouse), args.trigger)
+    queries = start_consumer(
+        records, Warehouse(spark, args.warehouse), args.trigger, args.state_partitions
+    )
     spark.streams.awaitAnyTermination()
     for query in queries:
         query.stop()
