@@ -29,7 +29,7 @@ from skyledger.streaming import consumer
 from skyledger.streaming.replay import replay_archive
 
 # Offset slices a replay is cut into.
-REPLAY_SLICES = 6
+REPLAY_SLICES = 4
 OUTBOX_TABLE = "outbox"
 
 
