@@ -81,22 +81,24 @@ def hourly_coverage(data: DataFrame) -> DataFrame:
     days and repeated hours are what make the weighted precipitation total of
     the cloud and rain summary drift from 24 times the rainfall.
 
-    Hours are counted first (one partial row per city-hour), then days, then
-    years, so every shuffle after the first carries aggregates."""
+    The hours present on a day are kept as a 24-bit mask (``bit_or`` of
+    ``1 << hour``), which combines map-side like a sum, so the shuffle carries
+    one partial row per city-day and task rather than every city-hour.  Fact
+    times are the starts of hours."""
     time = F.col("time")
-    per_hour = data.groupBy("city", time.alias("time")).agg(F.count(F.lit(1)).alias("copies"))
-    per_day = per_hour.groupBy("city", F.year("time").alias("year"), F.to_date("time").alias("day")).agg(
-        F.sum("copies").alias("rows"),
-        F.count("time").alias("hours"),
+    per_day = data.groupBy("city", F.to_date(time).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.bit_or(F.expr("shiftleft(1, hour(time))")).alias("mask"),
     )
-    per_year = per_day.groupBy("city", "year").agg(
+    hours = F.coalesce(F.bit_count("mask"), F.lit(0)).cast("bigint")
+    per_year = per_day.groupBy("city", F.year("day").alias("year")).agg(
         F.sum("rows").alias("stored_rows"),
-        F.sum("hours").alias("distinct_hours"),
+        F.sum(hours).alias("distinct_hours"),
         F.count("day").alias("days"),
-        F.count_if(F.col("hours") == 24).alias("complete_days"),
+        F.count_if(hours == 24).alias("complete_days"),
     )
     year_start = F.make_date(F.col("year"), F.lit(1), F.lit(1))
-    days_in_year = F.datediff(F.date_add(F.add_months(year_start, 12), 0), year_start)
+    days_in_year = F.datediff(F.add_months(year_start, 12), year_start)
     return per_year.select(
         "city",
         "year",

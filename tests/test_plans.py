@@ -110,3 +110,9 @@ def test_window_summary_parses_each_payload_once(spark, sf0001):
     records = read_table(spark, sf0001, "observation_messages")
     plan = _plan(sliding_window_summary(decode_observations(records)))
     assert plan.count("from_json(") == 1
+
+
+def test_coverage_never_shuffles_by_hour(spark, sf0001):
+    plan = _plan(ingest.hourly_coverage(spark, sf0001))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("time#" in k for k in keys)
