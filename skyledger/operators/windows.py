@@ -135,7 +135,7 @@ _EVENT_TIME_SQL = (
 )
 
 # The windows in plain SQL over ``observation_messages``: each timed reading
-# joins the four 15-minute-aligned starts at or before it within the hour.
+# joins the four 15-minute-aligned starts in the hour up to it.
 SLIDING_WINDOW_SUMMARY_SQL = f"""
 WITH timed AS (
     SELECT location_name, temp_c, wind_kph, precip_mm, {_EVENT_TIME_SQL} AS t
@@ -143,9 +143,20 @@ WITH timed AS (
 ),
 windowed AS (
     SELECT location_name, temp_c, wind_kph, precip_mm,
-           time_bucket(INTERVAL 15 MINUTE, t) - k * INTERVAL 15 MINUTE AS window_start
-    FROM timed, range(4) AS r(k)
-    WHERE t IS NOT NULL
+           time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 0 MINUTE AS window_start
+    FROM timed WHERE t IS NOT NULL
+    UNION ALL
+    SELECT location_name, temp_c, wind_kph, precip_mm,
+           time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 15 MINUTE AS window_start
+    FROM timed WHERE t IS NOT NULL
+    UNION ALL
+    SELECT location_name, temp_c, wind_kph, precip_mm,
+           time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 30 MINUTE AS window_start
+    FROM timed WHERE t IS NOT NULL
+    UNION ALL
+    SELECT location_name, temp_c, wind_kph, precip_mm,
+           time_bucket(INTERVAL 15 MINUTE, t) - INTERVAL 45 MINUTE AS window_start
+    FROM timed WHERE t IS NOT NULL
 )
 SELECT location_name, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        avg(temp_c) AS avg_temp_c, max(wind_kph) AS max_wind_kph,

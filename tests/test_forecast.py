@@ -17,19 +17,21 @@ def _series(spark):
     # Made-up history for two cities: season, daily cycle, a trend per city
     # and a bounded deterministic wobble standing in for weather.
     hours = spark.range(HOURS).withColumn("time", F.expr("TIMESTAMP_NTZ'2015-01-01 00:00:00' + make_dt_interval(0, CAST(id AS INT))"))
-    cities = spark.createDataFrame([("AAA", 10.0, 0.3), ("BBB", 4.0, -0.1)], "city string, base double, trend double")
     doy = F.dayofyear("time")
     hod = F.hour("time")
     years = F.col("id") / F.lit(24 * 365.25)
     wobble = F.sin(F.col("id") * 0.37) * 1.5
-    temp = (
-        F.col("base")
-        + F.col("trend") * years
-        + 10 * F.cos(2 * math.pi * (doy - 200) / 365.0)
-        + 4 * F.sin(2 * math.pi * (hod - 9) / 24.0)
-        + wobble
-    )
-    return hours.crossJoin(cities).select("city", "time", temp.alias("temperature_2m_C"), "id")
+    parts = []
+    for city, base, trend in (("AAA", 10.0, 0.3), ("BBB", 4.0, -0.1)):
+        temp = (
+            F.lit(base)
+            + F.lit(trend) * years
+            + 10 * F.cos(2 * math.pi * (doy - 200) / 365.0)
+            + 4 * F.sin(2 * math.pi * (hod - 9) / 24.0)
+            + wobble
+        )
+        parts.append(hours.select(F.lit(city).alias("city"), "time", temp.alias("temperature_2m_C"), "id"))
+    return parts[0].unionByName(parts[1])
 
 
 def test_held_out_week_is_close(spark):
