@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import parse_hour_text
 from skyledger.operators.joins import join_lookup
 from skyledger.schemas import FACT_MEASURES, HEADER_TO_COLUMN, TIME_HEADER
+from skyledger.session import cut_lineage
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -93,11 +94,15 @@ def parse_exports(
     empty, missing from a short line or from the header, or not of the
     column's type (integers take whole numbers only) is NULL."""
     headers = export_headers(lines)
-    lookup = headers.join(city_sources.select("file_name", "city"), "file_name").select(
-        "file_name",
-        "city",
-        _position("time").alias("pos_time"),
-        *[_position(c).alias(f"pos_{c}") for c, _ in FACT_MEASURES],
+    # One row per file, used for the size check and the join: stored once so
+    # the lines are scanned for headers once.
+    lookup = cut_lineage(
+        headers.join(city_sources.select("file_name", "city"), "file_name").select(
+            "file_name",
+            "city",
+            _position("time").alias("pos_time"),
+            *[_position(c).alias(f"pos_{c}") for c, _ in FACT_MEASURES],
+        )
     )
     kwargs = {} if max_broadcast_files is None else {"max_broadcast_rows": max_broadcast_files}
     joined = join_lookup(data_lines(lines), lookup, ["file_name"], **kwargs)
@@ -135,6 +140,7 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
             )
         ).alias("extra_columns"),
     )
+    headers = cut_lineage(headers)
     shapes = (
         data_lines(lines)
         .groupBy("file_name", F.size("fields").alias("fields"))
@@ -153,13 +159,11 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
             ),
         )
     )
-    # Every file seen, with a header line or with data lines only.
-    files = headers.select("file_name").unionByName(counted.select("file_name")).distinct()
     zero = F.lit(0).cast("bigint")
     no_header_missing = F.array_sort(F.array(*[F.lit(c) for c in EXPECTED_COLUMNS]))
+    # Every file seen, with a header line or with data lines only.
     return (
-        files.join(headers, "file_name", "left")
-        .join(counted, "file_name", "left")
+        headers.join(counted, "file_name", "full")
         .join(city_sources.select("file_name", "city"), "file_name", "left")
         .select(
             "file_name",
