@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import join_lookup
 from skyledger.schemas import FACT_COLUMNS
+from skyledger.session import cut_lineage
 from skyledger.sources.messages import DECODED_OBSERVATIONS_SQL
 
 
@@ -19,22 +21,22 @@ def hourly_duplicates(data: DataFrame) -> DataFrame:
     distinct versions (all 43 columns compared, NULL equal to NULL) they have.
     ``versions = 1`` means exact repeats; more means conflicting values.
 
-    Two aggregations, each with a map-side partial step: exact copies collapse
-    inside every task before the first shuffle, and the second shuffle carries
-    one partial count per hour and task.  So even an hour stored in a third
-    of all rows, as copies or as conflicting versions, never lands whole in
-    one task."""
+    Repeated hours are found first from the two key columns alone and stored;
+    only rows of those hours (picked with a semi-join, broadcast when the key
+    list is small enough) go through the wide aggregation over all columns.
+    Both aggregations combine map-side, so even an hour stored in a third of
+    all rows, as copies or as conflicting versions, never lands whole in one
+    task."""
     key = ["city", "time"]
     others = [c for c in FACT_COLUMNS if c not in key]
-    versions = (
-        data.where(F.col("time").isNotNull())
-        .groupBy(*key, *others)
-        .agg(F.count(F.lit(1)).alias("copies"))
+    timed = data.where(F.col("time").isNotNull())
+    repeated_keys = cut_lineage(
+        timed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*key)
     )
-    return (
-        versions.groupBy(*key)
-        .agg(F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions"))
-        .where(F.col("row_count") > 1)
+    repeated = join_lookup(timed, repeated_keys, key, how="left_semi")
+    versions = repeated.groupBy(*key, *others).agg(F.count(F.lit(1)).alias("copies"))
+    return versions.groupBy(*key).agg(
+        F.sum("copies").alias("row_count"), F.count(F.lit(1)).alias("versions")
     )
 
 
