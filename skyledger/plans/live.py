@@ -30,6 +30,8 @@ from skyledger.streaming.replay import replay_archive
 
 # Offset slices a replay is cut into.
 REPLAY_SLICES = 4
+# Trigger of the consumer run; the command-line consumer uses one minute.
+LIVE_TRIGGER = "1 second"
 OUTBOX_TABLE = "outbox"
 
 
@@ -200,10 +202,22 @@ def stream_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the consumer (flat tables and the three window tables together) over
-    the topic until it has been consumed; report the rows stored per table."""
+    """Run the consumer (flat tables and the three window tables together, on a
+    processing-time trigger) until everything in the topic has been processed,
+    then stop it; report the rows stored per table."""
     warehouse = Warehouse.for_run(spark, "consumer")
-    consume_archive(spark, _archive(data_dir), warehouse)
+    queries = consumer.start_consumer(
+        archived_records(spark, _archive(data_dir)),
+        warehouse,
+        trigger=LIVE_TRIGGER,
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
     tables = [consumer.RAW_TABLE, consumer.PROCESSED_TABLE, consumer.UNPARSED_TABLE]
     return table_counts(warehouse, tables + list(consumer.WINDOW_TABLES.values()))
 
