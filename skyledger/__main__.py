@@ -21,7 +21,8 @@ def available_jobs() -> dict:
     for module in (history, ingest, live):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params == ["spark", "data_dir"] and name != "hourly":
+            public = not name.startswith("_") and name != "hourly"
+            if public and fn.__module__ == module.__name__ and params == ["spark", "data_dir"]:
                 jobs[name] = fn
     return jobs
 
