@@ -99,6 +99,7 @@ def archived_records(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob that matches only ``path`` lets the file source take a single
     # file as well as a folder.
+    path = path.rstrip("/")
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 

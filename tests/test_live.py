@@ -188,3 +188,19 @@ def test_live_stream_run_counts(spark, sf0001):
     n = read_table(spark, sf0001, "observation_messages").count()
     assert counts["raw"] == counts["processed"] == n
     assert counts["avg_temp"] == counts["max_wind"] == counts["total_prec"]
+
+
+def test_archive_folder_with_trailing_slash(spark, sf0001):
+    warehouse = Warehouse.for_run(spark, "test")
+    folder = warehouse.path("archive")
+    records = read_table(spark, sf0001, "observation_messages")
+    records.write.parquet(folder)
+    query = (
+        messages.archived_records(spark, folder + "/")
+        .writeStream.format("memory")
+        .queryName("archive_folder_check")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert spark.table("archive_folder_check").count() == records.count()
