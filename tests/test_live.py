@@ -181,6 +181,8 @@ def test_stream_late_data_flags_windows(spark, sf001):
     assert unchanged.where(
         ~F.col("streamed_total_precip_mm").eqNullSafe(F.col("all_rows_total_precip_mm"))
     ).count() == 0
+    # Readings that arrive hours late miss windows the watermark has closed.
+    assert result.where(F.col("changed_by_late_data")).count() > 0
 
 
 def test_live_stream_run_counts(spark, sf0001):
