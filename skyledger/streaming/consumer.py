@@ -183,7 +183,7 @@ def read_all_revisions(warehouse: Warehouse) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Run the consumer until it is stopped."""
+    """Run the consumer until it is stopped, or once over what has arrived."""
     from skyledger.session import LIVE_CONF, build_session
     from skyledger.sources.messages import archived_records, broker_records
 
@@ -194,15 +194,22 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="raw")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
     parser.add_argument("--state-partitions", type=int, help="partitions of the window state")
+    parser.add_argument(
+        "--available-now",
+        action="store_true",
+        help="process what has arrived, then exit (for scheduled runs)",
+    )
     args = parser.parse_args(argv)
     spark = build_session("skyledger-live", **LIVE_CONF)
     if args.archive:
         records = archived_records(spark, args.archive)
     else:
         records = broker_records(spark, args.bootstrap_servers, args.topic)
-    queries = start_consumer(
-        records, Warehouse(spark, args.warehouse), args.trigger, args.state_partitions
-    )
+    trigger = None if args.available_now else args.trigger
+    queries = start_consumer(records, Warehouse(spark, args.warehouse), trigger, args.state_partitions)
+    if args.available_now:
+        run_until_done(queries)
+        return
     spark.streams.awaitAnyTermination()
     for query in queries:
         query.stop()

@@ -206,3 +206,22 @@ def test_archive_folder_with_trailing_slash(spark, sf0001):
     )
     query.awaitTermination()
     assert spark.table("archive_folder_check").count() == records.count()
+
+
+def test_consumer_command_line_once(spark, sf0001, scratch):
+    import subprocess
+    import sys
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="live-", dir=scratch)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = f"{sf0001}/observation_messages.parquet"
+    done = subprocess.run(
+        [sys.executable, "-m", "skyledger.streaming.consumer", "--warehouse", root,
+         "--archive", archive, "--available-now"],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    stored = Warehouse(spark, root)
+    assert stored.read(consumer.RAW_TABLE).count() == read_table(spark, sf0001, "observation_messages").count()
+    assert stored.read("avg_temp").count() > 0
