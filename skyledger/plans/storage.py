@@ -26,9 +26,11 @@ CLOUDY_SEASON_TABLE = "cloudy_season"
 class Warehouse:
     """A folder of named Parquet tables.
 
-    Writes go through Spark's file commit protocol, so a failed task or a lost
-    executor never leaves half a table behind, and every write of a partitioned
-    table can replace just the partitions it carries."""
+    Writes go through Spark's file commit protocol: a failed or retried task,
+    or a lost executor, leaves no partial files, and a write of a partitioned
+    table can replace just the partitions it carries.  Plain Parquet has no
+    transactions, so a whole overwrite job that fails can leave its table
+    incomplete until the job is rerun; every write here is safe to rerun."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
