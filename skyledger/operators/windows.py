@@ -48,24 +48,29 @@ def sliding_window_summary(
     watermark: str | None = None,
     length: str = WINDOW_LENGTH,
     slide: str = WINDOW_SLIDE,
+    with_readings: bool = False,
 ) -> DataFrame:
     """Mean temperature, maximum wind speed (not gusts) and total
     precipitation per location and sliding window, in one aggregation.
 
     Location names group as exact text, NULL included.  A reading polled
     several times counts every time.  Works on batch and streaming input;
-    pass ``watermark`` for a stream."""
+    pass ``watermark`` for a stream.  ``with_readings`` adds the number of
+    readings each window holds."""
     timed = timed_readings(observations, watermark)
     window = F.window("event_time", length, slide)
+    extra = [F.count(F.lit(1)).alias("readings")] if with_readings else []
     return timed.groupBy("location_name", window.alias("window")).agg(
         F.avg("temp_c").alias("avg_temp_c"),
         F.max("wind_kph").alias("max_wind_kph"),
         F.sum("precip_mm").alias("total_precip_mm"),
+        *extra,
     ).select(
         "location_name",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         *MEASURE_COLUMNS,
+        *(["readings"] if with_readings else []),
     )
 
 
@@ -93,13 +98,14 @@ def latest_revisions(revisions: dict[str, DataFrame]) -> DataFrame:
     tables are stacked and grouped once: per measure the revision with the
     greatest ``batch_id`` wins, and ``batch_id`` is the greatest over all."""
     stacked = None
+    kinds = {m: t.schema[m].dataType.simpleString() for m, t in revisions.items()}
     for measure, table in revisions.items():
         part = table.select(
             *KEY_COLUMNS,
             "batch_id",
             *[
                 (F.struct("batch_id", F.col(m).alias("value")) if m == measure else F.lit(None).cast(
-                    "struct<batch_id:bigint,value:double>"
+                    f"struct<batch_id:bigint,value:{kinds[m]}>"
                 )).alias(m)
                 for m in revisions
             ],
@@ -116,11 +122,12 @@ def revision_rows(revisions: dict[str, DataFrame]) -> DataFrame:
     """Every revision of every location-window, the measures of one
     micro-batch side by side."""
     stacked = None
+    kinds = {m: t.schema[m].dataType.simpleString() for m, t in revisions.items()}
     for measure, table in revisions.items():
         part = table.select(
             *KEY_COLUMNS,
             "batch_id",
-            *[(F.col(m) if m == measure else F.lit(None).cast("double")).alias(m) for m in revisions],
+            *[(F.col(m) if m == measure else F.lit(None).cast(kinds[m])).alias(m) for m in revisions],
         )
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked.groupBy(*KEY_COLUMNS, "batch_id").agg(

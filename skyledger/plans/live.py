@@ -28,8 +28,10 @@ from skyledger.sources.tables import OBSERVATION_MESSAGES, read_table, table_pat
 from skyledger.streaming import consumer
 from skyledger.streaming.replay import replay_archive
 
-# Offset slices a replay is cut into.
+# Offset slices a replay is cut into; the late-data report cuts finer so
+# that more readings arrive after the watermark has moved past them.
 REPLAY_SLICES = 4
+LATE_DATA_SLICES = 8
 # Trigger of the consumer run; the command-line consumer uses one minute.
 LIVE_TRIGGER = "1 second"
 OUTBOX_TABLE = "outbox"
@@ -43,7 +45,14 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OBSERVATION_MESSAGES)
 
 
-def consume_archive(spark: SparkSession, archive: str, warehouse: Warehouse, flat=True, windowed=True):
+def consume_archive(
+    spark: SparkSession,
+    archive: str,
+    warehouse: Warehouse,
+    flat=True,
+    windowed=True,
+    with_readings=False,
+):
     """Run the consumer over everything in ``archive`` and stop."""
     queries = []
     if flat:
@@ -55,20 +64,29 @@ def consume_archive(spark: SparkSession, archive: str, warehouse: Warehouse, fla
                 warehouse,
                 None,
                 state_partitions=spark.sparkContext.defaultParallelism,
+                with_readings=with_readings,
             )
         )
     consumer.run_until_done(queries)
 
 
-def replay_in_slices(spark: SparkSession, data_dir: str, warehouse: Warehouse, flat=True, windowed=True):
+def replay_in_slices(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse,
+    flat=True,
+    windowed=True,
+    with_readings=False,
+    slices=None,
+):
     """Replay the archive in offset slices, one trigger and restart per slice."""
     landing = warehouse.path("_landing")
     replay_archive(
         spark,
         _records(spark, data_dir),
         landing,
-        REPLAY_SLICES,
-        lambda path: consume_archive(spark, path, warehouse, flat, windowed),
+        slices or REPLAY_SLICES,
+        lambda path: consume_archive(spark, path, warehouse, flat, windowed, with_readings),
     )
 
 
@@ -149,47 +167,54 @@ def window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window results of a sliced replay next to the results over every row.
+    """Window results of a sliced replay next to the results over every reading.
 
     Readings that arrive after the watermark has passed some of their windows
-    are missing from those windows only.  One row per location-window seen by
-    either side: the streamed measures (NULL when every reading of the window
-    arrived late), the same measures over all readings, and whether late data
-    changed the window."""
+    are dropped from those windows only and still counted in the open ones.
+    One row per location-window holding a timed reading: the streamed
+    measures and reading count (NULL and 0 when every reading of the window
+    arrived late), the same over all readings, the readings the window lost
+    to lateness, and whether it lost any."""
     warehouse = Warehouse.for_run(spark, "late")
-    replay_in_slices(spark, data_dir, warehouse, flat=False)
-    streamed = consumer.read_latest_windows(warehouse)
-    complete = windows.sliding_window_summary(trim(decode_observations(_records(spark, data_dir))))
-    sides = streamed.select(
-        "location_name", "window_start", "window_end",
-        *[F.col(m).alias(f"streamed_{m}") for m in windows.MEASURE_COLUMNS],
-        F.lit(True).alias("in_stream"),
-        *[F.lit(None).cast("double").alias(f"all_rows_{m}") for m in windows.MEASURE_COLUMNS],
-    ).unionByName(
-        complete.select(
-            "location_name", "window_start", "window_end",
-            *[F.lit(None).cast("double").alias(f"streamed_{m}") for m in windows.MEASURE_COLUMNS],
-            F.lit(False).alias("in_stream"),
-            *[F.col(m).alias(f"all_rows_{m}") for m in windows.MEASURE_COLUMNS],
-        )
+    replay_in_slices(
+        spark, data_dir, warehouse, flat=False, with_readings=True, slices=LATE_DATA_SLICES
+    )
+    streamed = consumer.read_latest_windows(warehouse, with_readings=True)
+    complete = windows.sliding_window_summary(
+        trim(decode_observations(_records(spark, data_dir))), with_readings=True
     )
-    merged = sides.groupBy("location_name", "window_start").agg(
-        F.max("window_end").alias("window_end"),
-        *[F.max(F.when(F.col("in_stream"), F.col(f"streamed_{m}"))).alias(f"streamed_{m}")
-          for m in windows.MEASURE_COLUMNS],
-        *[F.max(f"all_rows_{m}").alias(f"all_rows_{m}") for m in windows.MEASURE_COLUMNS],
-        F.max(F.col("in_stream").cast("int")).alias("in_stream"),
+    measures = [*windows.MEASURE_COLUMNS, "readings"]
+
+    def side(df, prefix, other):
+        return df.select(
+            "location_name",
+            "window_start",
+            "window_end",
+            *[F.col(m).cast("double").alias(f"{prefix}_{m}") for m in measures],
+            *[F.lit(None).cast("double").alias(f"{other}_{m}") for m in measures],
+        )
+
+    merged = (
+        side(streamed, "streamed", "all_rows")
+        .unionByName(side(complete, "all_rows", "streamed"))
+        .groupBy("location_name", "window_start")
+        .agg(
+            F.max("window_end").alias("window_end"),
+            *[F.max(f"{p}_{m}").alias(f"{p}_{m}") for p in ("streamed", "all_rows") for m in measures],
+        )
     )
-    differs = [
-        ~F.col(f"streamed_{m}").eqNullSafe(F.col(f"all_rows_{m}")) for m in windows.MEASURE_COLUMNS
-    ]
-    changed = differs[0] | differs[1] | differs[2]
+    streamed_readings = F.coalesce(F.col("streamed_readings"), F.lit(0.0)).cast("bigint")
+    all_readings = F.col("all_rows_readings").cast("bigint")
     return merged.select(
-        "location_name", "window_start", "window_end",
+        "location_name",
+        "window_start",
+        "window_end",
         *[f"streamed_{m}" for m in windows.MEASURE_COLUMNS],
+        streamed_readings.alias("streamed_readings"),
         *[f"all_rows_{m}" for m in windows.MEASURE_COLUMNS],
-        (F.col("in_stream") == 1).alias("in_stream"),
-        changed.alias("changed_by_late_data"),
+        all_readings.alias("all_readings"),
+        (all_readings - streamed_readings).alias("late_readings"),
+        (all_readings > streamed_readings).alias("changed_by_late_data"),
     )
 
 

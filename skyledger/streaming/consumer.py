@@ -56,6 +56,9 @@ WINDOW_TABLES = {
     "total_precip_mm": "total_prec",
 }
 
+# Optional table of how many readings each window revision holds.
+READINGS_TABLE = "window_readings"
+
 FLAT_QUERY = "flat_tables"
 WINDOW_QUERY = "window_tables"
 DEFAULT_TRIGGER = "1 minute"
@@ -82,10 +85,14 @@ def write_flat_batch(warehouse: Warehouse, decoded: DataFrame, batch_id: int) ->
 
 
 def write_window_batch(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
-    """Append one micro-batch's changed windows to the three window tables."""
+    """Append one micro-batch's changed windows to the three window tables
+    (and to the readings table when the counts are computed)."""
     changed.persist()
+    tables = dict(WINDOW_TABLES)
+    if "readings" in changed.columns:
+        tables["readings"] = READINGS_TABLE
     try:
-        for measure, table in WINDOW_TABLES.items():
+        for measure, table in tables.items():
             revision = changed.select("location_name", measure, "window_start", "window_end")
             warehouse.replace_partitions(_tag(revision, batch_id), table, BATCH_PARTITIONING)
     finally:
@@ -122,14 +129,16 @@ def start_window_tables(
     trigger: str | None = DEFAULT_TRIGGER,
     watermark: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
+    with_readings: bool = False,
 ) -> StreamingQuery:
     """Start the sliding-window query over a stream of topic records.
 
     ``state_partitions`` fixes how many partitions hold the window state when
     the checkpoint is first created (later restarts keep that number); by
-    default the session's shuffle partition count is used."""
+    default the session's shuffle partition count is used.  ``with_readings``
+    also keeps each window's reading count in its own table."""
     observations = trim_observations(decode_observations(records))
-    windows = sliding_window_summary(observations, watermark=watermark)
+    windows = sliding_window_summary(observations, watermark=watermark, with_readings=with_readings)
     spark = records.sparkSession
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
@@ -160,19 +169,27 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
-def window_revision_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+def window_revision_tables(warehouse: Warehouse, with_readings: bool = False) -> dict[str, DataFrame]:
     """The stored window tables, by measure column."""
+    tables = dict(WINDOW_TABLES)
+    if with_readings:
+        tables["readings"] = READINGS_TABLE
     return {
         measure: warehouse.read(table).withColumn("batch_id", F.col("batch_id").cast("bigint"))
-        for measure, table in WINDOW_TABLES.items()
+        for measure, table in tables.items()
     }
 
 
-def read_latest_windows(warehouse: Warehouse) -> DataFrame:
+def read_latest_windows(warehouse: Warehouse, with_readings: bool = False) -> DataFrame:
     """The latest revision of every location-window, the three measures joined."""
-    latest = latest_revisions(window_revision_tables(warehouse))
+    latest = latest_revisions(window_revision_tables(warehouse, with_readings))
     return latest.select(
-        "location_name", "window_start", "window_end", *MEASURE_COLUMNS, "batch_id"
+        "location_name",
+        "window_start",
+        "window_end",
+        *MEASURE_COLUMNS,
+        *(["readings"] if with_readings else []),
+        "batch_id",
     )
 
 

@@ -173,16 +173,20 @@ def test_window_revisions_end_in_latest_state(spark, sf0001):
     assert latest == revisions.select("location_name", "window_start").distinct().count()
 
 
-def test_stream_late_data_flags_windows(spark, sf001):
-    result = live.stream_late_data(spark, sf001)
+def test_stream_late_data_counts_lost_readings(spark, sf001):
+    result = live.stream_late_data(spark, sf001).toPandas()
     complete = duckdb_result(sf001, windows.SLIDING_WINDOW_SUMMARY_SQL)
-    assert result.count() == len(complete)
-    unchanged = result.where(~F.col("changed_by_late_data"))
-    assert unchanged.where(
-        ~F.col("streamed_total_precip_mm").eqNullSafe(F.col("all_rows_total_precip_mm"))
-    ).count() == 0
+    assert len(result) == len(complete)
+    assert (result.late_readings >= 0).all()
+    assert (result.changed_by_late_data == (result.late_readings > 0)).all()
+    # Windows that lost nothing match the all-readings result.
+    kept = result[~result.changed_by_late_data]
+    for m in windows.MEASURE_COLUMNS:
+        a, b = kept[f"streamed_{m}"], kept[f"all_rows_{m}"]
+        both_null = a.isna() & b.isna()
+        assert (both_null | ((a - b).abs() <= 1e-9 * (1 + b.abs()))).all()
     # Readings that arrive hours late miss windows the watermark has closed.
-    assert result.where(F.col("changed_by_late_data")).count() > 0
+    assert result.late_readings.sum() > 0
 
 
 def test_live_stream_run_counts(spark, sf0001):
