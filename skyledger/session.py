@@ -46,26 +46,36 @@ def shared_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir`` when set, otherwise the
     catalog's ``spark.sql.warehouse.dir``.  Both must name storage every
-    executor sees (HDFS, an object store) on a cluster."""
+    executor sees (HDFS, an object store, a shared mount) on a cluster; the
+    warehouse default is a folder on the local disk, so it is refused there."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        require_shared(root, spark.sparkContext.master)
     return root.rstrip("/")
 
 
+def require_shared(folder: str, master: str) -> None:
+    """Raise if ``folder`` is on a machine's own disk while executors run on
+    other machines (any master but ``local`` and ``local[...]``)."""
+    on_one_machine = master == "local" or master.startswith("local[")
+    if not on_one_machine and folder.startswith(("file:", "/")):
+        raise ValueError(
+            f"{folder} is a local folder that executors under {master} do not share; "
+            "set spark.checkpoint.dir to shared storage"
+        )
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the stored result.
 
-    Used for small intermediate results that feed several branches of a plan,
-    so the large input behind them is scanned once.  The result is a reliable
-    checkpoint in ``spark.checkpoint.dir`` when the cluster names one, else a
-    Parquet table written under :func:`shared_root`; both survive the loss of
-    an executor."""
+    Used for intermediate results that feed several branches of a plan, so the
+    large input behind them is scanned once.  The result is a Parquet table
+    under :func:`shared_root`: later readers take only the columns they use,
+    and it survives the loss of an executor."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = f"{shared_root(spark)}/skyledger-lineage/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
