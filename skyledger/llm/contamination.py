@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.texts import TextBlock, text_blocks
+from skyledger.llm.words import Words, mixed, run_ends, run_starts, split_words
 from skyledger.sources.tables import read_table
 
 # Consecutive words that count as a leak; an item with fewer words is one
@@ -39,64 +39,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 # Digits, letters and every byte of a character beyond ASCII.
 _IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
-_BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256).astype(np.uint64)
-_BASE = 0x9E3779B97F4A7C15
 _GRAM_STEP = np.uint64(0xD1342543DE82EF95)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Spread hash values evenly over 64 bits."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
-
-
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, modulo 2**64."""
-    inverse = pow(_BASE, -1, 2**64)
-    tables = []
-    for factor in (_BASE, inverse):
-        table = np.full(size, factor, np.uint64)
-        table[0] = 1
-        tables.append(np.cumprod(table, dtype=np.uint64))
-    return tables[0], tables[1]
-
-
-@dataclass(frozen=True)
-class Words:
-    """The words of a block of texts: byte ranges in ``lower``, a hash for each
-    word, and the range of words that belongs to each text."""
-
-    lower: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
-    of_text: np.ndarray
-
-    def joined(self, first: int, count: int) -> bytes:
-        """The exact words ``first`` to ``first + count``, joined by blanks."""
-        text = self.lower
-        return b" ".join(
-            text[s:e].tobytes()
-            for s, e in zip(self.starts[first : first + count], self.ends[first : first + count])
-        )
-
-
-def split_words(block: TextBlock) -> Words:
+def leak_words(block: TextBlock) -> Words:
     """Lower-case A-Z and take the runs of digits, letters and non-ASCII
     characters of each text as its words."""
-    lower = _LOWER[block.data]
-    inside = _IN_WORD[lower]
-    size = len(lower)
-    begins = np.zeros(size + 1, bool)
-    begins[block.offsets] = True
-    starts = np.flatnonzero(inside & (begins[:-1] | ~np.concatenate(([False], inside[:-1]))))
-    ends = np.flatnonzero(inside & (begins[1:] | ~np.concatenate((inside[1:], [False])))) + 1
-    powers, inverses = _powers(1 << max(20, int(size).bit_length()))
-    running = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[lower] * powers[:size], out=running[1:])
-    hashes = _mixed((running[ends] - running[starts]) * inverses[starts]) if size else running[:0]
-    return Words(lower, starts, ends, hashes, np.searchsorted(starts, block.offsets))
+    return split_words(block, _IN_WORD, _LOWER)
 
 
 def window_fingerprints(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +59,7 @@ def window_fingerprints(words: Words, length: int) -> tuple[np.ndarray, np.ndarr
     hashes = words.hashes[:n_grams].copy()
     for k in range(1, gram):
         hashes = hashes * _GRAM_STEP + words.hashes[k : k + n_grams]
-    hashes = _mixed(hashes)
+    hashes = mixed(hashes)
     smallest = hashes[:n_windows].copy()
     for k in range(1, length - gram + 1):
         np.minimum(smallest, hashes[k : k + n_windows], out=smallest)
@@ -133,7 +82,7 @@ class BenchmarkIndex:
         windows: dict[bytes, set[str | None]] = {}
         for item_id, text in items:
             block = next(text_blocks(pa.array([text], pa.string())))
-            words = split_words(block)
+            words = leak_words(block)
             length = min(WINDOW_WORDS, len(words.hashes))
             if not length:
                 continue
@@ -148,7 +97,7 @@ class BenchmarkIndex:
 
     def search(self, block: TextBlock) -> tuple[np.ndarray, list[list[dict]], list[list[str]]]:
         """Number of words, hit spans and items found, for each text."""
-        words = split_words(block)
+        words = leak_words(block)
         covered = np.zeros(len(words.hashes) + 1, np.int64)
         items: list[set] = [set() for _ in range(block.n_texts)]
         for length, known in self.fingerprints.items():
@@ -171,8 +120,7 @@ class BenchmarkIndex:
             # Spans never run on into the next text.
             begins = np.zeros(len(hit) + 1, bool)
             begins[words.of_text] = True
-            starts = np.flatnonzero(hit & (begins[:-1] | ~np.concatenate(([False], hit[:-1]))))
-            ends = np.flatnonzero(hit & (begins[1:] | ~np.concatenate((hit[1:], [False])))) + 1
+            starts, ends = run_starts(hit, begins), run_ends(hit, begins)
             texts = np.searchsorted(words.of_text, starts, side="right") - 1
             for start, end, text in zip(starts.tolist(), ends.tolist(), texts.tolist()):
                 base = int(words.of_text[text])

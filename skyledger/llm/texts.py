@@ -53,3 +53,11 @@ def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     running = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=running[1:])
     return running[offsets[1:]] - running[offsets[:-1]]
+
+
+def small_batches(batches: Iterator[pa.Array], rows: int = 512) -> Iterator[pa.Array]:
+    """The rows of ``batches`` in order, at most ``rows`` at a time, so that a
+    task holds the results of few long texts at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.texts import small_batches
 from skyledger.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -79,7 +80,7 @@ def encode_texts(
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.array(
                 [
                     b"".join(
@@ -111,7 +112,7 @@ def decode_tokens(
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks.value, pattern)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.array(
                 [
                     encoding.decode_bytes(np.frombuffer(value.as_py() or b"", "<u4").tolist())
