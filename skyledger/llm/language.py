@@ -90,16 +90,16 @@ def _log_frequencies(rows, languages: tuple[str, ...]) -> dict[str, tuple[float,
     """Log frequency of each key in each language, from (key, lang, n, total)."""
     counts: dict[str, dict[str, int]] = {}
     totals: dict[str, int] = dict.fromkeys(languages, 1)
-    for row in rows:
-        counts.setdefault(row.key, {})[row.lang] = row.n
-        totals[row.lang] = row.total
+    for key, lang, n, total in rows:
+        counts.setdefault(key, {})[lang] = n
+        totals[lang] = total
     return {
         key: tuple(math.log((found.get(lang, 0) + SMOOTHING) / (totals[lang] + SMOOTHING)) for lang in languages)
         for key, found in counts.items()
     }
 
 
-def _most_frequent(counts: DataFrame, kept: int, *kind: Column) -> list:
+def _most_frequent(counts: DataFrame, kept: int, *kind: Column) -> Iterator[tuple[str, str, int, int]]:
     """The ``kept`` most frequent keys of each language, with its total count."""
     each = Window.partitionBy("lang", *kind)
     totals = counts.groupBy("lang", *[k.alias("kind") for k in kind]).agg(F.sum("n").alias("total"))
@@ -109,7 +109,9 @@ def _most_frequent(counts: DataFrame, kept: int, *kind: Column) -> list:
         .withColumn("rank", F.row_number().over(each.orderBy(F.desc("n"), "key")))
         .filter(F.col("rank") <= kept)
     )
-    return top.join(F.broadcast(totals), on).select("key", "lang", "n", "total").collect()
+    # Whole columns take a fraction of the memory of as many row objects.
+    found = top.join(F.broadcast(totals), on).select("key", "lang", "n", "total").toArrow()
+    return zip(*[column.to_pylist() for column in found.columns])
 
 
 def fit_languages(
