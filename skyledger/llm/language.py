@@ -132,17 +132,13 @@ def fit_languages(
     counts = known.filter(chosen).select(F.col(lang).alias("lang"), words.alias("key"))
     counts = counts.groupBy("lang", "key").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit("<"), "key", F.lit(">"))
-    grams = F.flatten(
-        F.array(
-            *[
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(marked) - size + 1, F.lit(1))),
-                    lambda i, size=size: F.substring(marked, i, F.lit(size)),
-                )
-                for size in range(1, LONGEST_GRAM + 1)
-            ]
-        )
-    )
+
+    def grams_of(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.length(marked) - size + 1)
+        grams = F.transform(places, lambda i: F.substring(marked, i, F.lit(size)))
+        return F.when(F.length(marked) >= size, grams).otherwise(F.array())
+
+    grams = F.flatten(F.array(*[grams_of(size) for size in range(1, LONGEST_GRAM + 1)]))
     gram_counts = counts.select("lang", "n", F.explode(grams).alias("key")).groupBy("lang", "key").agg(F.sum("n").alias("n"))
     return LanguageModel(
         languages,

@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.tagger import CharacterTagger
@@ -260,14 +260,17 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = mark_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     base = F.filter("personal_data", lambda s: s.base)
 
-    def listed(spans):
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind))
+
+    def listed(spans: Column) -> Column:
         return F.array_join(
             F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ","
         )
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter(base, lambda s, k=k: s.kind == k)).cast("bigint").alias(f"n_{k}") for k in KINDS],
+        *[counted(kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("personal_data")).alias("spans"),
     )

@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from skyledger.llm.texts import TextBlock, small_batches, text_blocks
 from skyledger.llm.words import RangeHashes, mixed
+from skyledger.session import cut_lineage
 from skyledger.sources.tables import read_table
 
 MATCH_BYTES = 50
@@ -161,7 +162,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("gram", "at", "n")).alias("grams"))
     )
-    passages = _passages(docs.join(shared, "doc_id"))
+    passages = _passages(docs.join(cut_lineage(shared), "doc_id"))
     # Equal passages are indexed once, with their smallest document.
     distinct = passages.groupBy("gram", "passage").agg(F.min("doc_id").alias("first"))
     index = (
@@ -169,6 +170,9 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         .sortWithinPartitions("gram")
         .mapInArrow(_index_passages, "gram bigint, passage binary, least array<bigint>")
     )
+    # From here on a passage is known by its gram's hash and its own.
+    index = index.select("gram", F.xxhash64("passage").alias("hash"), "least")
+    places = passages.select("gram", F.xxhash64("passage").alias("hash"), "doc_id", "at")
     # Strings of a passage overlap, so those that follow each other are one range.
     at, least = F.col("at"), F.col("least")
     earlier = F.transform(least, lambda document: document < F.col("doc_id"))
@@ -184,7 +188,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         edges, ends, lambda i, j: F.struct((at + i).alias("start"), (at + j + MATCH_BYTES).alias("end"))
     )
     return (
-        passages.join(index, ["gram", "passage"])
+        places.join(index, ["gram", "hash"])
         .select("doc_id", F.explode(spans).alias("span"))
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list("span")).alias("spans"))

@@ -30,3 +30,10 @@ def test_odd_texts_and_training_rows(spark):
     none = docs.filter("lang = 'none'")
     assert language.predict_language(docs, language.fit_languages(none)).first().language.lang == "und"
     assert language.predict_language(none, language.fit_languages(docs)).count() == 0
+
+
+def test_ngrams_learned(spark):
+    docs = spark.createDataFrame([(i, t, l) for i in range(20) for t, l in [("abcd", "x"), ("é", "y")]], "doc_id int, text string, lang string")
+    grams = language.fit_languages(docs).grams
+    assert {"<", "a", "<ab", "abcd", "<abcd", "abcd>", "<é>"} <= grams.keys()
+    assert max(map(len, grams)) == 5

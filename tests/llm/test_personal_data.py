@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -75,3 +76,15 @@ def test_spans_of_whole_texts(spark):
     assert found[4] == [("phone", "415-555-0132", False), ("ip", "10.0.0.255", True)]
     assert ("ip", "10.1.2.3", True) in found[5]
     assert personal_data.mark_personal_data(docs.limit(0)).count() == 0
+
+
+def test_job_counts_pattern_matches(spark, tmp_path):
+    text = "ask joe@mail.example.com or (415) 555-0132 today"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r.asDict() for r in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    digest = hashlib.sha256
+    assert rows[1] == dict(
+        doc_id=1, n_email=1, n_ip=0, n_card=0, n_phone=0,
+        base_sha256=digest(b"email:4:24").hexdigest(), spans="email:4:24,phone:28:42",
+    )
+    assert rows[2]["base_sha256"] == digest(b"").hexdigest() and rows[2]["spans"] == ""
