@@ -128,8 +128,9 @@ def predict_temperature(
 
     Adds ``lead_hours`` (hours after the city's last reading),
     ``baseline_temperature_2m_C`` (climatology plus trend) and
-    ``forecast_temperature_2m_C`` (baseline plus fading persistence)."""
-    keyed = hours.join(cities, "city").withColumns(
+    ``forecast_temperature_2m_C`` (baseline plus fading persistence); all are
+    NULL for a city the model has not seen."""
+    keyed = hours.join(cities, "city", "left").withColumns(
         {"month": F.month("time"), "hour": F.hour("time")}
     )
     joined = keyed.join(levels, ["city", "month", "hour"], "left")
@@ -177,7 +178,8 @@ def forecast_backtest(
     with the readings after it (hours stored twice are averaged first).
     Reports the mean absolute error, root mean square error and bias of the
     forecast, and the mean absolute error of the baseline without
-    persistence, for comparison."""
+    persistence, for comparison; all are NULL for a city without readings
+    before the cut."""
     t = F.col("time")
     readings = history.where(t.isNotNull() & F.col("temperature_2m_C").isNotNull())
     cuts = cut_lineage(

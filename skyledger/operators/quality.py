@@ -108,7 +108,10 @@ def hourly_coverage(data: DataFrame) -> DataFrame:
         "distinct_hours",
         "days",
         "complete_days",
-        (F.col("stored_rows") - F.col("distinct_hours")).alias("repeated_rows"),
+        # Rows without a time repeat no hour.
+        F.when(F.col("year").isNull(), F.lit(0).cast("bigint"))
+        .otherwise(F.col("stored_rows") - F.col("distinct_hours"))
+        .alias("repeated_rows"),
         (days_in_year * 24 - F.col("distinct_hours")).cast("bigint").alias("missing_hours"),
     )
 
@@ -127,7 +130,7 @@ SELECT city, year,
        CAST(sum(hours) AS BIGINT) AS distinct_hours,
        count(day) AS days,
        count_if(hours = 24) AS complete_days,
-       CAST(sum(rows) - sum(hours) AS BIGINT) AS repeated_rows,
+       CAST(CASE WHEN year IS NULL THEN 0 ELSE sum(rows) - sum(hours) END AS BIGINT) AS repeated_rows,
        CAST((make_date(year + 1, 1, 1) - make_date(year, 1, 1)) * 24 - sum(hours) AS BIGINT)
            AS missing_hours
 FROM per_day

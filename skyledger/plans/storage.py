@@ -23,6 +23,12 @@ WIND_TABLE = "wind"
 CLOUDY_SEASON_TABLE = "cloudy_season"
 
 
+def _grouped(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows of one partition brought together before they are written, so a
+    task writes few files; adaptive execution splits large partitions."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class Warehouse:
     """A folder of named Parquet tables.
 
@@ -35,6 +41,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables written here: a table that has had no rows yet
+        # has no files to read a schema from.
+        self.schemas: dict[str, StructType] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str = "run") -> Warehouse:
@@ -49,22 +58,29 @@ class Warehouse:
         return f"{self.root}/_checkpoints/{query_name}"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table; with ``schema`` the partition columns keep its types."""
+        """Read a table; with ``schema`` the partition columns keep its types.
+
+        A table written by this object is read with the schema it was written
+        with, and has no rows if only empty frames were written."""
+        schema = schema or self.schemas.get(name)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
     def overwrite(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Replace the whole table with ``df``."""
-        writer = df.write.mode("overwrite")
+        """Replace the whole table with ``df``, also in sessions that replace
+        single partitions by default."""
+        self.schemas[name] = df.schema
+        writer = _grouped(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         """Add the rows of ``df``; running it twice adds them twice."""
-        writer = df.write.mode("append")
+        self.schemas.setdefault(name, df.schema)
+        writer = _grouped(df, partition_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -74,6 +90,7 @@ class Warehouse:
 
         Other partitions stay as they are.  Rewriting the same rows again
         leaves the table unchanged, which makes the write idempotent."""
+        self.schemas[name] = df.schema
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -54,7 +54,9 @@ def export_headers(lines: DataFrame) -> DataFrame:
     mapping = _header_to_column()
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", _fields(text).alias("header_texts"))
+        # A file may repeat its header line.
+        .groupBy("file_name")
+        .agg(F.min(_fields(text)).alias("header_texts"))
         .withColumn(
             "header_columns",
             F.transform("header_texts", lambda h: F.try_element_at(mapping, h)),
@@ -81,6 +83,14 @@ def _field(column: str) -> Column:
     return F.get(F.col("fields"), F.col(f"pos_{column}"))
 
 
+def _with_city(files: DataFrame, city_sources: DataFrame, how: str) -> DataFrame:
+    """Add the ``city`` of each file, looked up by the last part of its name;
+    files in different folders may share it."""
+    cities = city_sources.select(F.col("file_name").alias("_base_name"), "city")
+    base_name = F.element_at(F.split("file_name", "/"), -1)
+    return files.join(cities, base_name == F.col("_base_name"), how).drop("_base_name")
+
+
 def parse_exports(
     lines: DataFrame,
     city_sources: DataFrame,
@@ -97,7 +107,7 @@ def parse_exports(
     # One row per file, used for the size check and the join: stored once so
     # the lines are scanned for headers once.
     lookup = cut_lineage(
-        headers.join(city_sources.select("file_name", "city"), "file_name").select(
+        _with_city(headers, city_sources, "inner").select(
             "file_name",
             "city",
             _position("time").alias("pos_time"),
@@ -163,8 +173,7 @@ def audit_exports(lines: DataFrame, city_sources: DataFrame) -> DataFrame:
     no_header_missing = F.array_sort(F.array(*[F.lit(c) for c in EXPECTED_COLUMNS]))
     # Every file seen, with a header line or with data lines only.
     return (
-        headers.join(counted, "file_name", "full")
-        .join(city_sources.select("file_name", "city"), "file_name", "left")
+        _with_city(headers.join(counted, "file_name", "full"), city_sources, "left")
         .select(
             "file_name",
             "city",
@@ -193,7 +202,10 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     (recognised by their text) get ``line_no`` 1, every other line NULL,
     which the parser and the audit treat as a data line."""
     lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
+        # The folder tells files of equal names apart.  Spark gives paths with
+        # percent signs for blanks and the like; a plus sign is itself.
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("line"),
     )
     header = F.when(_is_header_text(F.col("line")), F.lit(1).cast("bigint"))
     return lines.select("file_name", header.alias("line_no"), "line")

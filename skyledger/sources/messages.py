@@ -30,6 +30,27 @@ from skyledger.schemas import (
 RECORD_ID_COLUMNS = ("topic", "partition", "offset")
 
 
+def _with_variant_text(kind: T.DataType) -> T.DataType:
+    """``kind`` with its text fields declared as variants, which keep the type
+    that a value had in the JSON."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variant_text(f.dataType)) for f in kind.fields])
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+_LENIENT_SCHEMA = _with_variant_text(MESSAGE_SCHEMA)
+
+
+def _leaf(value: Column, path: tuple[str, ...]) -> Column:
+    """A decoded field; text fields are NULL unless the JSON value was text."""
+    kind = MESSAGE_SCHEMA
+    for name in path:
+        kind = kind[name].dataType
+    if not isinstance(kind, T.StringType):
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def decode_observations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 33 flattened fields of every record, one row per record.
 
@@ -41,11 +62,16 @@ def decode_observations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     fields, such as the windows' test for a usable event time, below the
     projection by copying the parse into the filter, and every payload is
     parsed twice."""
-    message = F.from_json(F.col("value").cast("string"), MESSAGE_SCHEMA)
+    text = F.col("value").cast("string")
+    # The field parser keeps what it read before a payload broke off, so the
+    # payload must first be valid JSON as a whole.
+    fields = F.from_json(text, _LENIENT_SCHEMA, {"allowNonNumericNumbers": "false"})
+    message = F.when(F.try_parse_json(text).isNotNull(), fields)
     row = F.struct(*[F.col(c) for c in keep], message.alias("_message"))
     parsed = records.select(F.inline(F.array(row)))
     leaves = [
-        F.col("_message." + ".".join(path)).alias(name) for path, name, _ in OBSERVATION_LEAVES
+        _leaf(F.col("_message." + ".".join(path)), path).alias(name)
+        for path, name, _ in OBSERVATION_LEAVES
     ]
     return parsed.select(*keep, *leaves)
 
@@ -94,7 +120,8 @@ def archived_records(
     ``offset``, ``timestamp``, ``timestampType``).
 
     New files added to a folder are picked up by later micro-batches."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    # Files count as new however old they are, so a backfilled archive is read.
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob that matches only ``path`` lets the file source take a single

@@ -144,3 +144,40 @@ def test_yearly_average_keeps_every_year_by_default(spark, since, expected):
     rows = [{"city": "A", "time": t, "temperature_2m_C": 1.0} for t in (at(1979, 6, 1), at(1980, 6, 1), None)]
     got = {r.year for r in reports.yearly_avg_temp(hours(spark, rows), since=since).collect()}
     assert got == expected
+
+
+def _readings(spark):
+    """Made-up hours of two cities: city, time, snow (cm), 100 m wind, sun (s)."""
+    rows = [
+        ("AAA", at(2001, 1, 5), 1.0, 30.0, 3600.0),
+        ("AAA", at(2001, 7, 5), 4.0, 50.0, 3600.0),
+        ("AAA", at(2001, 7, 6), None, 50.0, None),
+        ("AAA", at(2002, 7, 5), 9.0, 10.0, 0.0),
+        ("BBB", at(2001, 2, 5), 2.0, 70.0, 1800.0),
+        ("BBB", at(2001, 12, 5), 3.0, None, 0.0),
+        ("BBB", at(1979, 1, 1), 0.5, 60.0, 3600.0),
+    ]
+    names = ("city", "time", "snowfall_cm", "wind_speed_100m_kmh", "sunshine_duration_s")
+    return hours(spark, [dict(zip(names, r)) for r in rows])
+
+
+def test_peak_wind_hours_keep_ties_within_a_city(spark):
+    got = {(r.city, r.time.date().isoformat()) for r in reports.peak_wind_hours(_readings(spark), top=1).collect()}
+    assert got == {("AAA", "2001-07-05"), ("AAA", "2001-07-06"), ("BBB", "2001-02-05")}
+
+
+def test_whole_year_snowfall_needs_winter_data(spark):
+    got = {(r.city, r.year, r.total_snowfall) for r in reports.snowfall_by_city_year(_readings(spark)).collect()}
+    assert got == {("AAA", 2001, 5.0), ("BBB", 2001, 5.0), ("BBB", 1979, 0.5)}
+
+
+def test_wettest_year_keeps_ties(spark):
+    rows = [("AAA", 2001, 1, 5.0), ("AAA", 2002, 1, 5.0), ("AAA", 2003, 1, 4.0), ("BBB", 2001, 1, None), ("BBB", 2002, 1, 0.0)]
+    season = spark.createDataFrame(rows, "city string, year int, cloudy_days int, total_precipitation_mm double")
+    assert {tuple(r)[:2] for r in reports.wettest_year(season).collect()} == {("AAA", 2001), ("AAA", 2002), ("BBB", 2002)}
+
+
+def test_sunniest_cities_count_hours_since_1980(spark):
+    rows = [r.asDict() for r in reports.sunniest_cities(_readings(spark)).collect()]
+    assert [r["city"] for r in sorted(rows, key=lambda r: r["city"])] == ["AAA", "BBB"]
+    assert sorted(v for r in rows for v in r.values() if isinstance(v, float)) == [0.5, 2.0]

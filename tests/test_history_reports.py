@@ -24,17 +24,12 @@ CASES = [
     (history.windiest_winter_days_per_city, reports.WINDIEST_WINTER_DAYS_PER_CITY_SQL, False),
     (history.windiest_winter_days_global, reports.WINDIEST_WINTER_DAYS_GLOBAL_SQL, True),
     (history.cloudy_days_rank, reports.CLOUDY_DAYS_RANK_SQL, False),
-    (history.peak_wind_hours, reports.PEAK_WIND_HOURS_SQL, False),
     (history.peak_wind_days, reports.PEAK_WIND_DAYS_SQL, False),
-    (history.wettest_year, reports.WETTEST_YEAR_SQL, False),
     (history.yearly_temp_radiation, reports.YEARLY_TEMP_RADIATION_SQL, True),
-    (history.snowfall_by_city_year, reports.SNOWFALL_BY_CITY_YEAR_SQL, False),
     (history.winter_snowfall_by_city_year, reports.WINTER_SNOWFALL_BY_CITY_YEAR_SQL, False),
-    (history.snowfall_rank, reports.SNOWFALL_RANK_SQL, True),
     (history.winter_snowfall_rank, reports.WINTER_SNOWFALL_RANK_SQL, True),
     (history.cloud_cover_by_city, reports.CLOUD_COVER_BY_CITY_SQL, True),
     (history.cloud_cover_rank, reports.CLOUD_COVER_RANK_SQL, False),
-    (history.sunniest_cities, reports.SUNNIEST_CITIES_SQL, False),
     (history.hottest_months, reports.HOTTEST_MONTHS_SQL, True),
     (history.warmest_months_by_mean, reports.WARMEST_MONTHS_BY_MEAN_SQL, True),
 ]
