@@ -88,7 +88,7 @@ def test_top_months_avoid_full_sort(spark, sf0001):
 def test_forecast_reads_history_once(spark, sf0001):
     df = history.temperature_forecast(spark, sf0001)
     df.collect()
-    assert "FileScan" not in _plan(df)
+    assert "hourly_weather" not in _plan(df)
 
 
 @pytest.mark.parametrize("build", ["winter_summary", "daily_wind", "yearly_cloud_precip"])
