@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import forecast, marts, reports
+from skyledger.operators import climate, forecast, marts, reports
 from skyledger.plans.storage import CLOUDY_SEASON_TABLE, WIND_TABLE, WINTER_TABLE, Warehouse
 from skyledger.sources.tables import HOURLY_WEATHER, read_table
 
@@ -168,6 +168,17 @@ def warmest_months_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.warmest_months_by_mean(hourly(spark, data_dir))
 
 
+def yearly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost, ice, summer and heavy-rain days, tropical nights and the longest
+    dry spell per city and year."""
+    return climate.yearly_climate_indices(hourly(spark, data_dir))
+
+
+def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-term warming or cooling per city in degrees per decade."""
+    return climate.temperature_trend(hourly(spark, data_dir))
+
+
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature forecast for the week after each city's last reading."""
     return forecast.forecast_temperature(hourly(spark, data_dir))

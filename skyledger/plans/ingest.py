@@ -127,17 +127,23 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_marts_into(warehouse, read_table(spark, data_dir, HOURLY_WEATHER))
 
 
-def history_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch run end to end: append all CSV exports to the fact table
-    (which starts as ``hourly_weather``), then rebuild the three summary
-    tables from the grown table.  Returns the rows stored per table."""
-    warehouse = Warehouse.for_run(spark, "history")
+def grow_history(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Store ``hourly_weather`` as the fact table, append all CSV exports and
+    rebuild the summary tables.  Returns the rows stored per table."""
+    spark = warehouse.spark
     warehouse.overwrite(read_table(spark, data_dir, HOURLY_WEATHER), FACT_TABLE, FACT_PARTITIONING)
     append_exports_into(warehouse, parsed_exports(spark, data_dir))
     marts_written = refresh_marts_into(warehouse, read_facts(warehouse))
     return table_counts(warehouse, [FACT_TABLE]).unionByName(marts_written)
 
 
+def history_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch run end to end: append all CSV exports to the fact table
+    (which starts as ``hourly_weather``), then rebuild the three summary
+    tables from the grown table.  Returns the rows stored per table."""
+    return grow_history(Warehouse.for_run(spark, "history"), data_dir)
+
+
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every CSV export before ingest: city mapping, missing and unknown
     headers, and damaged lines."""

@@ -24,9 +24,9 @@ from skyledger.sources.messages import (
     encode_observations as encode_messages,
     trim_observations as trim,
 )
-from skyledger.sources.tables import OBSERVATION_MESSAGES, read_table, table_path
-from skyledger.streaming import consumer
-from skyledger.streaming.replay import replay_archive
+from skyledger.sources.tables import CITY_SOURCES, HOURLY_WEATHER, OBSERVATION_MESSAGES, read_table, table_path
+from skyledger.streaming import anomalies, compaction, consumer
+from skyledger.streaming.replay import replay_archive, replay_in_time_order
 
 # Offset slices a replay is cut into; the late-data report cuts finer so
 # that more readings arrive after the watermark has moved past them.
@@ -129,23 +129,17 @@ def _latest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_avg_temp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per location and sliding window, from the stream."""
-    return _latest_windows(spark, data_dir).select(
-        "location_name", "avg_temp_c", "window_start", "window_end"
-    )
+    return consumer.read_latest_measure(_stream_windows(spark, data_dir), "avg_temp_c")
 
 
 def sliding_max_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum wind speed per location and sliding window, from the stream."""
-    return _latest_windows(spark, data_dir).select(
-        "location_name", "max_wind_kph", "window_start", "window_end"
-    )
+    return consumer.read_latest_measure(_stream_windows(spark, data_dir), "max_wind_kph")
 
 
 def sliding_total_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total precipitation per location and sliding window, from the stream."""
-    return _latest_windows(spark, data_dir).select(
-        "location_name", "total_precip_mm", "window_start", "window_end"
-    )
+    return consumer.read_latest_measure(_stream_windows(spark, data_dir), "total_precip_mm")
 
 
 def sliding_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,3 +272,42 @@ def encode_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = encode_messages(decode_observations(_records(spark, data_dir)))
     warehouse.overwrite(messages, OUTBOX_TABLE)
     return warehouse.read(OUTBOX_TABLE)
+
+
+def live_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed live reading next to what its city's history has for that
+    month and hour; returns the table the stream appends to."""
+    warehouse = Warehouse.for_run(spark, "anomaly")
+    query = anomalies.start_anomaly_table(
+        archived_records(spark, _archive(data_dir)),
+        read_table(spark, data_dir, HOURLY_WEATHER),
+        read_table(spark, data_dir, CITY_SOURCES),
+        warehouse,
+    )
+    consumer.run_until_done([query])
+    return warehouse.read(anomalies.ANOMALY_TABLE).select(*anomalies.ANOMALY_COLUMNS)
+
+
+def compact_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the consumer over the topic in several micro-batches, compact its
+    tables, and return the windows with their revisions before and after."""
+    warehouse = Warehouse.for_run(spark, "compact")
+    replay_in_time_order(
+        _records(spark, data_dir),
+        warehouse.path("_landing"),
+        REPLAY_SLICES,
+        lambda path: consume_archive(spark, path, warehouse),
+    )
+    key, table = ["location_name", "window_start"], consumer.WINDOW_TABLES["avg_temp_c"]
+
+    def revisions(name: str) -> DataFrame:
+        counts = warehouse.read(table).groupBy(*key).agg(F.count(F.lit(1)).alias(name))
+        return counts.toDF("_location", "_start", name)
+
+    before = cut_lineage(revisions("revisions_before"))
+    compaction.compact_live_tables(warehouse)
+    windows_after = consumer.read_latest_windows(warehouse).drop("batch_id")
+    for counts in (before, revisions("revisions_after")):
+        same = F.col("location_name").eqNullSafe(F.col("_location")) & (F.col("window_start") == F.col("_start"))
+        windows_after = windows_after.join(counts, same).drop("_location", "_start")
+    return windows_after

@@ -104,6 +104,25 @@ class Warehouse:
         for name in names:
             self.read(name).createOrReplaceTempView(name)
 
+    def register_tables(self, partitioning: dict[str, tuple[str, ...]], database: str) -> None:
+        """Add stored tables to the session's catalog under ``database``, so that
+        every session sharing that catalog can query them by name.
+
+        ``partitioning`` gives the partition columns of each table.  The files
+        stay where they are; a table that is already registered is kept, and
+        its new partitions are found."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name, columns in partitioning.items():
+            # The reader's field order and nullability are those of the files.
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(name).schema)
+            by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in columns)})" if columns else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({fields}) USING parquet {by} "
+                f"LOCATION '{self.path(name)}'"
+            )
+            if columns:
+                self.spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
+
     def row_count(self, name: str) -> int:
         """Number of rows stored in a table (answered from Parquet footers)."""
         return self.read(name).count()

@@ -65,7 +65,8 @@ DEFAULT_TRIGGER = "1 minute"
 BATCH_PARTITIONING = ("batch_id",)
 
 
-def _tag(df: DataFrame, batch_id: int) -> DataFrame:
+def tag_batch(df: DataFrame, batch_id: int) -> DataFrame:
+    """Rows marked with the micro-batch that writes them."""
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
@@ -74,11 +75,11 @@ def write_flat_batch(warehouse: Warehouse, decoded: DataFrame, batch_id: int) ->
     decoded.persist()
     try:
         raw = decoded.select(*OBSERVATION_COLUMNS)
-        warehouse.replace_partitions(_tag(raw, batch_id), RAW_TABLE, BATCH_PARTITIONING)
+        warehouse.replace_partitions(tag_batch(raw, batch_id), RAW_TABLE, BATCH_PARTITIONING)
         processed = trim_observations(raw)
-        warehouse.replace_partitions(_tag(processed, batch_id), PROCESSED_TABLE, BATCH_PARTITIONING)
+        warehouse.replace_partitions(tag_batch(processed, batch_id), PROCESSED_TABLE, BATCH_PARTITIONING)
         warehouse.replace_partitions(
-            _tag(quarantine(decoded), batch_id), UNPARSED_TABLE, BATCH_PARTITIONING
+            tag_batch(quarantine(decoded), batch_id), UNPARSED_TABLE, BATCH_PARTITIONING
         )
     finally:
         decoded.unpersist()
@@ -94,12 +95,13 @@ def write_window_batch(warehouse: Warehouse, changed: DataFrame, batch_id: int)
     try:
         for measure, table in tables.items():
             revision = changed.select("location_name", measure, "window_start", "window_end")
-            warehouse.replace_partitions(_tag(revision, batch_id), table, BATCH_PARTITIONING)
+            warehouse.replace_partitions(tag_batch(revision, batch_id), table, BATCH_PARTITIONING)
     finally:
         changed.unpersist()
 
 
-def _start(stream: DataFrame, name: str, warehouse: Warehouse, write, trigger, mode: str):
+def start_stream(stream: DataFrame, name: str, warehouse: Warehouse, write, trigger, mode: str):
+    """Start ``write(warehouse, batch, batch_id)`` for every micro-batch."""
     writer = (
         stream.writeStream.queryName(f"{name}_{warehouse.root.rsplit('/', 1)[-1]}")
         .outputMode(mode)
@@ -120,7 +122,7 @@ def start_flat_tables(
 
     ``trigger=None`` processes what is available now and stops."""
     decoded = decode_observations(records, keep=RECORD_ID_COLUMNS)
-    return _start(decoded, FLAT_QUERY, warehouse, write_flat_batch, trigger, "append")
+    return start_stream(decoded, FLAT_QUERY, warehouse, write_flat_batch, trigger, "append")
 
 
 def start_window_tables(
@@ -145,7 +147,7 @@ def start_window_tables(
     if state_partitions:
         spark.conf.set(key, str(state_partitions))
     try:
-        return _start(windows, WINDOW_QUERY, warehouse, write_window_batch, trigger, "update")
+        return start_stream(windows, WINDOW_QUERY, warehouse, write_window_batch, trigger, "update")
     finally:
         spark.conf.set(key, previous)
 
@@ -193,6 +195,12 @@ def read_latest_windows(warehouse: Warehouse, with_readings: bool = False) -> Da
     )
 
 
+def read_latest_measure(warehouse: Warehouse, measure: str) -> DataFrame:
+    """The latest revisions of one measure, from its own table alone."""
+    table = warehouse.read(WINDOW_TABLES[measure]).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return latest_revisions({measure: table}).select("location_name", measure, "window_start", "window_end")
+
+
 def read_all_revisions(warehouse: Warehouse) -> DataFrame:
     """Every stored revision row, the three measures of a micro-batch side by side."""
     rows = revision_rows(window_revision_tables(warehouse))
@@ -242,11 +250,14 @@ __all__ = [
     "UNPARSED_TABLE",
     "WINDOW_TABLES",
     "read_all_revisions",
+    "read_latest_measure",
     "read_latest_windows",
     "run_until_done",
     "start_consumer",
     "start_flat_tables",
+    "start_stream",
     "start_window_tables",
+    "tag_batch",
     "write_flat_batch",
     "write_window_batch",
 ]

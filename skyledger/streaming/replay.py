@@ -16,6 +16,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions import event_time
+from skyledger.session import cut_lineage
+from skyledger.sources.messages import decode_observations
+
 
 def offset_slices(records: DataFrame, slices: int) -> list[tuple[int, int]]:
     """``slices`` contiguous half-open offset ranges covering every record.
@@ -47,3 +51,27 @@ def replay_archive(
         part.write.mode("append").parquet(landing)
         run_trigger(landing)
     return len(ranges)
+
+
+def replay_in_time_order(
+    records: DataFrame, landing: str, slices: int, run_trigger: Callable[[str], None]
+) -> None:
+    """Like :func:`replay_archive`, in up to ``slices`` slices of event time, so
+    that no reading arrives after the watermark has passed it.
+
+    Slices are cut between two readings of one location less than half an hour
+    apart, where windows are still changing.  Records without an event time
+    come with the first slice."""
+    seconds = F.unix_timestamp(event_time(F.col("last_updated"))).alias("_seconds")
+    decoded = decode_observations(records, keep=tuple(records.columns))
+    timed = cut_lineage(decoded.select(*records.columns, seconds, F.col("location_name").alias("_location")))
+    busy = timed.groupBy("_location", F.floor(F.col("_seconds") / 1800)).agg(
+        F.min("_seconds").alias("first"), F.max("_seconds").alias("last")
+    )
+    shares = [i / slices for i in range(1, slices)]
+    cuts = busy.where("first < last").agg(F.percentile_approx("last", shares)).first()[0]
+    passed = [F.when(F.col("_seconds") >= cut, 1).otherwise(0) for cut in sorted(set(cuts or ()))]
+    number = sum(passed, F.lit(0))
+    for i in range(len(passed) + 1):
+        timed.where(number == i).select(*records.columns).write.mode("append").parquet(landing)
+        run_trigger(landing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from skyledger.operators import marts, reports
+from skyledger.operators import climate, marts, reports
 from skyledger.plans import history
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -32,6 +32,8 @@ CASES = [
     (history.cloud_cover_rank, reports.CLOUD_COVER_RANK_SQL, False),
     (history.hottest_months, reports.HOTTEST_MONTHS_SQL, True),
     (history.warmest_months_by_mean, reports.WARMEST_MONTHS_BY_MEAN_SQL, True),
+    (history.yearly_climate_indices, climate.YEARLY_CLIMATE_INDICES_SQL, False),
+    (history.temperature_trend, climate.TEMPERATURE_TREND_SQL, False),
 ]
 
 
