@@ -1,12 +1,13 @@
 """Passages of 50 bytes or more that an earlier document also holds.
 
 Each 50-byte string is assigned to one of its own 16-byte grams, the one with
-the smallest hash, so equal strings always meet under the same gram and most
-text, whose grams occur in one document only, is settled without comparing it.
-The strings around grams that several documents share are indexed by a
-run-length Burrows-Wheeler transform: in suffix order, neighbours with the same
-string and the same byte before it form a run, and each run keeps its smallest
-document.  Copies collapse into few runs, however many there are."""
+the smallest hash, so equal strings always meet under the same gram.  The
+strings of one gram form a passage.  A passage whose hash an earlier document
+also has is covered whole, without comparing its bytes; so copies, however many,
+cost one row each.  What is left are grams with different text around them.
+Their strings are indexed by a run-length Burrows-Wheeler transform: in suffix
+order, neighbours with the same string and the same byte before it form a run,
+and each run keeps its smallest document."""
 
 from __future__ import annotations
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skyledger.llm.texts import TextBlock, small_batches, text_blocks
-from skyledger.llm.words import RangeHashes, mixed
+from skyledger.llm.words import RangeHashes, mixed, run_ends, run_starts
 from skyledger.session import cut_lineage
 from skyledger.sources.tables import read_table
 
@@ -33,14 +34,15 @@ _CODES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
 _PLACE_BITS = np.uint64(30)
 
 
-def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen grams of each text: text number, hash of the gram, and the
-    first start and the number of the 50-byte strings assigned to it."""
+def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
+    """The passages of each text: text number, hashes of the gram and of the
+    whole passage, and the first start and the number of its 50-byte strings."""
     n_starts = len(block.data) - MATCH_BYTES + 1
     if n_starts <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     places = np.arange(len(block.data) - GRAM_BYTES + 1)
-    hashes = mixed(RangeHashes(_CODES[block.data]).of(places, places + GRAM_BYTES))
+    ranges = RangeHashes(_CODES[block.data])
+    hashes = mixed(ranges.of(places, places + GRAM_BYTES))
     # The place in the low bits breaks ties and tells where the smallest is.
     least = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
     window, size = MATCH_BYTES - GRAM_BYTES + 1, 1
@@ -51,11 +53,35 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     text = np.repeat(np.arange(block.n_texts), np.diff(block.offsets))[:n_starts]
     starts = np.flatnonzero(np.arange(n_starts) + MATCH_BYTES <= block.offsets[1:][text])
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     text, gram = text[starts], gram[starts]
     first = np.flatnonzero(np.concatenate(([True], (np.diff(gram) != 0) | (np.diff(text) != 0))))
     count = np.diff(np.concatenate((first, [len(starts)])))
-    return text[first], hashes[gram[first]].view(np.int64), (starts[first] - block.offsets[text[first]]), count
+    begins = starts[first]
+    passage = mixed(ranges.of(begins, begins + count + MATCH_BYTES - 1)).view(np.int64)
+    return text[first], hashes[gram[first]].view(np.int64), passage, begins - block.offsets[text[first]], count
+
+
+def settle_copies(
+    documents: np.ndarray, gram: np.ndarray, passage: np.ndarray, at: np.ndarray, count: np.ndarray
+) -> list[np.ndarray]:
+    """Rows (gram, passage, document, at, count, covered) of consecutive passages.
+
+    A passage that a smaller document among these also has is covered; covered
+    neighbours become one row, under a gram of their own, so that a passage
+    found everywhere does not gather in one place."""
+    order = np.lexsort((documents, passage, gram))
+    same = (np.diff(gram[order]) == 0) & (np.diff(passage[order]) == 0)
+    leaders = np.flatnonzero(np.concatenate(([True], ~same))[: len(order)])
+    smallest = np.repeat(documents[order][leaders], np.diff(np.append(leaders, len(order))))
+    covered = np.zeros(len(order), bool)
+    covered[order] = documents[order] > smallest
+    joined = covered[1:] & covered[:-1] & (np.diff(documents) == 0)
+    first = np.flatnonzero(np.concatenate(([True], ~joined))[: len(order)])
+    total = np.add.reduceat(count, first) if len(first) else count
+    covered, documents, at = covered[first], documents[first], at[first]
+    own = mixed((documents * 1_000_003 + at).astype(np.uint64)).view(np.int64)
+    return [np.where(covered, own, gram[first]), passage[first], documents, at, total, covered]
 
 
 def smallest_documents(passages: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
@@ -81,8 +107,8 @@ def smallest_documents(passages: list[bytes], documents: np.ndarray) -> list[np.
     return np.split(result, np.cumsum(counts)[:-1])
 
 
-def _passages(shared: DataFrame) -> DataFrame:
-    """The bytes around each shared gram, as (``gram``, ``doc_id``, ``at``, ``passage``)."""
+def _passages(docs: DataFrame) -> DataFrame:
+    """The bytes of the listed places, as (``gram``, ``doc_id``, ``at``, ``passage``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
@@ -98,34 +124,42 @@ def _passages(shared: DataFrame) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(columns, types)], ["gram", "doc_id", "at", "passage"]
             )
 
-    return shared.mapInArrow(cut, "gram bigint, doc_id bigint, at int, passage binary")
+    return docs.mapInArrow(cut, "gram bigint, doc_id bigint, at int, passage binary")
 
 
-def _index_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by gram and passage; each distinct passage with the smallest
-    earlier document of every string in it (the field ``least``)."""
+def _covered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of passages sorted by gram, the ranges that an earlier document also has."""
 
-    def indexed(rows: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-        found = smallest_documents([r[1] for r in rows], np.array([r[2] for r in rows], np.int64))
+    def compared(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        _, doc_ids, at, passages = zip(*rows)
+        doc_ids, at = np.array(doc_ids, np.int64), np.array(at, np.int64)
+        least = smallest_documents(list(passages), doc_ids)
+        sizes = np.fromiter(map(len, least), np.int64, len(least))
+        owner = np.repeat(np.arange(len(least)), sizes)
+        earlier = np.concatenate(least) < doc_ids[owner]
+        begins = np.zeros(len(earlier) + 1, bool)
+        begins[np.cumsum(sizes)] = begins[0] = True
+        first, end = run_starts(earlier, begins), run_ends(earlier, begins)
+        owner, shift = owner[first], at - (np.cumsum(sizes) - sizes)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array([r[0] for r in rows], pa.int64()),
-                pa.array([r[1] for r in rows], pa.binary()),
-                pa.array(found, pa.list_(pa.int64())),
+                pa.array(doc_ids[owner]),
+                pa.array((first + shift[owner]).astype(np.int32)),
+                pa.array((end + shift[owner] + MATCH_BYTES - 1).astype(np.int32)),
             ],
-            ["gram", "passage", "least"],
+            ["doc_id", "start", "end"],
         )
 
     rows, size = [], 0
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns]):
             if size >= INDEX_BYTES and row[0] != rows[-1][0]:
-                yield indexed(rows)
+                yield compared(rows)
                 rows, size = [], 0
             rows.append(row)
-            size += len(row[1])
+            size += len(row[3])
     if rows:
-        yield indexed(rows)
+        yield compared(rows)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,56 +176,45 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         for batch in batches:
             ids, first = batch.column(0).to_numpy(), 0
             for block in text_blocks(batch.column(1)):
-                number, gram, at, count = anchors(block)
+                number, gram, passage, at, count = anchors(block)
+                columns = settle_copies(ids[first : first + block.n_texts][number], gram, passage, at, count)
+                kinds = (np.int64, np.int64, np.int64, np.int32, np.int32, bool)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(gram.astype(np.int64)),
-                        pa.array(ids[first : first + block.n_texts][number]),
-                        pa.array(at.astype(np.int32)),
-                        pa.array(count.astype(np.int32)),
-                    ],
-                    ["gram", "doc_id", "at", "n"],
+                    [pa.array(c.astype(kind)) for c, kind in zip(columns, kinds)],
+                    ["gram", "hash", "doc_id", "at", "n", "covered"],
                 )
                 first += block.n_texts
 
-    same_gram = Window.partitionBy("gram")
-    grams = docs.mapInArrow(choose, "gram bigint, doc_id bigint, at int, n int")
-    shared = (
-        grams.withColumns({"low": F.min("doc_id").over(same_gram), "high": F.max("doc_id").over(same_gram)})
-        .filter("low < high")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("gram", "at", "n")).alias("grams"))
+    same_gram, same_passage = Window.partitionBy("gram"), Window.partitionBy("gram", "hash")
+    places = docs.mapInArrow(choose, "gram bigint, hash bigint, doc_id bigint, at int, n int, covered boolean")
+    met = places.withColumns(
+        {
+            "covered": F.col("covered") | (F.col("doc_id") > F.min("doc_id").over(same_passage)),
+            "differ": (F.min("hash").over(same_gram) < F.max("hash").over(same_gram))
+            & (F.min("doc_id").over(same_gram) < F.max("doc_id").over(same_gram)),
+        }
+    ).filter("covered OR differ")
+    place = F.struct("gram", "at", "n")
+    shared = cut_lineage(
+        met.groupBy("doc_id").agg(
+            F.collect_list(F.when(~F.col("covered"), place)).alias("open"),
+            F.collect_list(
+                F.when(F.col("covered"), F.struct(F.col("at").alias("start"), (F.expr("at + n") + MATCH_BYTES - 1).alias("end")))
+            ).alias("spans"),
+        )
     )
-    passages = _passages(docs.join(cut_lineage(shared), "doc_id"))
-    # Equal passages are indexed once, with their smallest document.
-    distinct = passages.groupBy("gram", "passage").agg(F.min("doc_id").alias("first"))
-    index = (
-        distinct.repartition("gram")
+    compare = shared.filter(F.size("open") > 0).select("doc_id", "open")
+    parts = (
+        _passages(docs.join(compare, "doc_id"))
+        .repartition("gram")
         .sortWithinPartitions("gram")
-        .mapInArrow(_index_passages, "gram bigint, passage binary, least array<bigint>")
-    )
-    # From here on a passage is known by its gram's hash and its own.
-    index = index.select("gram", F.xxhash64("passage").alias("hash"), "least")
-    places = passages.select("gram", F.xxhash64("passage").alias("hash"), "doc_id", "at")
-    # Strings of a passage overlap, so those that follow each other are one range.
-    at, least = F.col("at"), F.col("least")
-    earlier = F.transform(least, lambda document: document < F.col("doc_id"))
-    edges = F.filter(
-        F.sequence(F.lit(0), F.size(least) - 1),
-        lambda i: F.get(earlier, i) & ((i == 0) | ~F.get(earlier, i - 1)),
-    )
-    ends = F.filter(
-        F.sequence(F.lit(0), F.size(least) - 1),
-        lambda i: F.get(earlier, i) & ((i == F.size(least) - 1) | ~F.get(earlier, i + 1)),
-    )
-    spans = F.zip_with(
-        edges, ends, lambda i, j: F.struct((at + i).alias("start"), (at + j + MATCH_BYTES).alias("end"))
+        .mapInArrow(_covered_parts, "doc_id bigint, start int, end int")
     )
+    whole = shared.select("doc_id", F.inline("spans"))
     return (
-        places.join(index, ["gram", "hash"])
-        .select("doc_id", F.explode(spans).alias("span"))
+        whole.unionByName(parts)
         .groupBy("doc_id")
-        .agg(F.array_sort(F.collect_list("span")).alias("spans"))
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
