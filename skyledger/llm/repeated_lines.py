@@ -1,6 +1,6 @@
 """Repeated and nearly repeated lines across documents.
 
-Two lines are near copies if one word inserted, deleted or replaced turns one
+Exact copies are found by a hash of the line, however short it is.  Two lines are near copies if one word inserted, deleted or replaced turns one
 into the other.  They are found with a deletion neighbourhood: every line emits
 a hash of itself without each one of its words, and near copies are exactly the
 lines that meet under such a hash.
@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from skyledger.llm.texts import small_batches, text_blocks
-from skyledger.llm.words import RangeHashes, mixed, split_words
+from skyledger.llm.words import RangeHashes, mixed, split_words, unspaced_characters
 from skyledger.session import cut_lineage
 from skyledger.sources.tables import read_table
 
-# Shorter lines are always kept: headings, braces and blank lines repeat by
-# nature, and one word in five is the most that a near copy may change.
+# Shorter lines have exact copies only: one word in five is the most that a near
+# copy may change.  In scripts without blanks each character counts as a word.
 MIN_WORDS = 5
 
 _NEWLINE = ord("\n")
@@ -33,10 +33,11 @@ _IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class _Lines:
-    """The lines of a block of texts that have at least ``min_words`` words."""
+    """The lines of a block of texts that have words; ``long`` marks those of at
+    least ``min_words`` words."""
 
     def __init__(self, block, min_words: int):
-        self.words = split_words(block, _IN_WORD)
+        self.words = split_words(block, _IN_WORD, single=unspaced_characters(block.data))
         newlines = np.zeros(len(block.data) + 1, np.int64)
         np.cumsum(block.data == _NEWLINE, out=newlines[1:])
         text = np.repeat(np.arange(block.n_texts), np.diff(self.words.of_text))
@@ -44,8 +45,7 @@ class _Lines:
         changes = (np.diff(line) != 0) | (np.diff(text) != 0)
         starts = np.flatnonzero(np.concatenate(([len(line) > 0], changes))[: len(line)])
         ends = np.concatenate((starts[1:], [len(line)]))[: len(starts)]
-        enough = ends - starts >= min_words
-        self.starts, self.ends = starts[enough], ends[enough]
+        self.starts, self.ends, self.long = starts, ends, ends - starts >= min_words
         self.text = text[self.starts]
         self.number = line[self.starts] - newlines[block.offsets[:-1]][self.text]
         self.ranges = RangeHashes(self.words.hashes)
@@ -54,13 +54,14 @@ class _Lines:
         return mixed(self.ranges.of(self.starts, self.ends))
 
     def halves(self) -> np.ndarray:
-        """Four keys for each line: its halves, cut as the shorter and as the
-        longer one of a pair that differs by one word."""
-        size, keys = self.ends - self.starts, []
+        """Four keys for each long line: its halves, cut as the shorter and as
+        the longer one of a pair that differs by one word."""
+        starts, ends = self.starts[self.long], self.ends[self.long]
+        size, keys = ends - starts, []
         for shorter in (size, size - 1):
             half = shorter // 2
             for part, (start, end) in enumerate(
-                ((self.starts, self.starts + half), (self.ends - (shorter - half), self.ends))
+                ((starts, starts + half), (ends - (shorter - half), ends))
             ):
                 code = (2 * shorter + part).astype(np.uint64)
                 keys.append(mixed(self.ranges.of(start, end) + mixed(code + np.uint64(1))))
@@ -78,22 +79,21 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def _line_keys(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id``, ``line`` number, ``hash`` and ``halves`` of each line."""
+    """``doc_id``, ``line`` number, ``hash`` and ``halves`` of each line; short
+    lines have no halves."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, first = batch.column(0).to_numpy(), 0
             for block in text_blocks(batch.column(1)):
                 found = _Lines(block, min_words)
-                halves = found.halves()
+                of_line = np.concatenate(([0], 4 * np.cumsum(found.long))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[first : first + block.n_texts][found.text]),
                         pa.array(found.number.astype(np.int32)),
                         _signed(found.hashes()),
-                        pa.ListArray.from_arrays(
-                            pa.array(np.arange(0, 4 * len(halves) + 1, 4, dtype=np.int32)), _signed(halves)
-                        ),
+                        pa.ListArray.from_arrays(pa.array(of_line), _signed(found.halves())),
                     ],
                     ["doc_id", "line", "hash", "halves"],
                 )
@@ -201,9 +201,10 @@ def repeated_lines(
     ascending 0-based numbers of its repeated lines.  Order is by document id,
     then line number, and lines are judged on the input: a line counts as
     earlier even if it repeats another one itself.  Words are separated by
-    ASCII white space, which is otherwise ignored; lines of fewer than
-    ``min_words`` words never count.  NULL and empty texts have no lines.  Ids
-    are distinct integers."""
+    ASCII white space, which is otherwise ignored, and each character of a
+    script without blanks is a word.  Lines of fewer than ``min_words`` words
+    repeat exactly or not at all; blank lines never count.  NULL and empty texts
+    have no lines.  Ids are distinct integers."""
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     lines = cut_lineage(_line_keys(docs, min_words))
     place = F.struct("doc_id", "line")

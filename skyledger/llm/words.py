@@ -70,13 +70,40 @@ class Words:
         )
 
 
-def split_words(block: TextBlock, in_word: np.ndarray, replace: np.ndarray | None = None) -> Words:
+def unspaced_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts written without blanks start and end: Thai,
+    Lao, Tibetan, Burmese, Khmer, Chinese and Japanese."""
+    starts = np.flatnonzero(data[:-1] >= 0xE0)
+    sizes = np.where(data[starts] >= 0xF0, 4, 3)
+    # The first two bytes tell the block of 64 (or, of four bytes, 4096) characters.
+    known = _UNSPACED[data[starts].astype(np.int64) << 8 | data[starts + 1]]
+    return starts[known], np.minimum(starts + sizes, len(data))[known]
+
+
+def _unspaced_table() -> np.ndarray:
+    table = np.zeros(1 << 16, bool)
+    for first, last in ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3000, 0x312F), (0x31C0, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF), (0x20000, 0x3FFFF)):
+        for code in range(first, last + 1, 64):
+            lead, second = chr(code).encode()[:2]
+            table[lead << 8 | second] = True
+    return table
+
+
+_UNSPACED = _unspaced_table()
+
+
+def split_words(
+    block: TextBlock, in_word: np.ndarray, replace: np.ndarray | None = None, single: tuple[np.ndarray, ...] = ()
+) -> Words:
     """The runs of bytes that ``in_word`` marks, after mapping each byte through
-    ``replace``; both are tables of 256 values."""
+    ``replace``; both are tables of 256 values.  Runs also end at the places
+    listed in ``single``."""
     data = block.data if replace is None else replace[block.data]
     inside = in_word[data]
     begins = np.zeros(len(data) + 1, bool)
     begins[block.offsets] = True
+    for places in single:
+        begins[places] = True
     starts = run_starts(inside, begins)
     ends = run_ends(inside, begins)
     hashes = mixed(RangeHashes(_BYTE_CODES[data], _BYTE_BASE).of(starts, ends))

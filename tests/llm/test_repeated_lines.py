@@ -13,16 +13,19 @@ def edit_distance(x, y):
 
 
 def expected(docs):
-    """Compare every line of five words or more with every earlier one."""
+    """Compare every line with every earlier one; below five words, only equal ones count."""
     lines = [
         (doc_id, number, line.encode().split())
         for doc_id, text in sorted(docs)
         for number, line in enumerate((text or "").split("\n"))
-        if len(line.encode().split()) >= 5
+        if line.encode().split()
     ]
     out = {}
     for i, (doc_id, number, words) in enumerate(lines):
-        if any(edit_distance(words, other) <= 1 for _, _, other in lines[:i]):
+        if any(
+            words == other or (min(len(words), len(other)) >= 5 and edit_distance(words, other) <= 1)
+            for _, _, other in lines[:i]
+        ):
             out.setdefault(doc_id, []).append(number)
     return out
 
@@ -60,6 +63,16 @@ def test_lines_equal_comparing_every_pair(spark):
             assert kept[doc_id].line == 0
 
 
+def test_short_lines_and_scripts_without_blanks(spark):
+    docs = [
+        (1, "All rights reserved.\n\n}\n版权所有，未经许可不得转载。\nสงวนลิขสิทธิ์ทั้งหมด\n目录\n𠀀𠀁𠀂𠀃𠀄𠀅"),
+        (2, "All rights reserved.\n\n}\n版权所有，未经许可不得转载。\nสงวนลิขสิทธิ์ทั้งหมด\n目次\n𠀀𠀁𠀂𠀃𠀄𠀇"),
+        (3, "All wrongs reserved.\n版权所有，未经同可不得转载。\n版权所有，未经同意就不得转载。\nनया पाठ"),
+    ]
+    found = repeated_lines.repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    assert {r.doc_id: r.lines for r in found.collect()} == {2: [0, 2, 3, 4, 6], 3: [1]}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert repeated_lines.drop_repeated_lines(docs).count() == 0
