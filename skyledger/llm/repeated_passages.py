@@ -7,15 +7,16 @@ also has is covered whole, without comparing its bytes; so copies, however many,
 cost one row each.  What is left are grams with different text around them.
 Their strings are indexed by a run-length Burrows-Wheeler transform: in suffix
 order, neighbours with the same string and the same byte before it form a run,
-and each run keeps its smallest document."""
+and each run keeps its smallest document.  A gram with too many passages for one
+index has its strings spread by their own hashes instead."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,7 +28,8 @@ from skyledger.sources.tables import read_table
 MATCH_BYTES = 50
 GRAM_BYTES = 16
 
-# Distinct bytes of passages that are indexed at once.
+# Bytes of passages that are indexed at once, at most.  Half may be left from
+# other grams, so a gram with more than half is not indexed.
 INDEX_BYTES = 1 << 21
 
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
@@ -127,6 +129,37 @@ def _passages(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(cut, "gram bigint, doc_id bigint, at int, passage binary")
 
 
+def _strings(docs: DataFrame) -> DataFrame:
+    """Each 50-byte string of the listed places, as (``gram``, ``hash``, ``doc_id``, ``at``)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1):
+            doc_id, text, grams = (c[0].as_py() for c in batch.columns)
+            ranges = RangeHashes(_CODES[np.frombuffer(text.encode(), np.uint8)])
+            for first in range(0, len(grams), 4096):
+                part = grams[first : first + 4096]
+                at = np.concatenate([np.arange(g["at"], g["at"] + g["n"]) for g in part])
+                gram = np.repeat([g["gram"] for g in part], [g["n"] for g in part])
+                hashes = mixed(ranges.of(at, at + MATCH_BYTES)).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gram), pa.array(hashes), pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32))],
+                    ["gram", "hash", "doc_id", "at"],
+                )
+
+    return docs.mapInArrow(split, "gram bigint, hash bigint, doc_id bigint, at int")
+
+
+def _covered_strings(docs: DataFrame) -> DataFrame:
+    """Of the listed places, the 50-byte strings that an earlier document also has."""
+    strings = cut_lineage(_strings(docs))
+    least = strings.groupBy("gram", "hash").agg(F.min("doc_id").alias("least"))
+    return (
+        strings.join(least, ["gram", "hash"])
+        .filter("least < doc_id")
+        .select("doc_id", F.col("at").alias("start"), (F.col("at") + MATCH_BYTES).alias("end"))
+    )
+
+
 def _covered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of passages sorted by gram, the ranges that an earlier document also has."""
 
@@ -153,7 +186,7 @@ def _covered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     rows, size = [], 0
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns]):
-            if size >= INDEX_BYTES and row[0] != rows[-1][0]:
+            if size >= INDEX_BYTES // 2 and row[0] != rows[-1][0]:
                 yield compared(rows)
                 rows, size = [], 0
             rows.append(row)
@@ -192,9 +225,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             "covered": F.col("covered") | (F.col("doc_id") > F.min("doc_id").over(same_passage)),
             "differ": (F.min("hash").over(same_gram) < F.max("hash").over(same_gram))
             & (F.min("doc_id").over(same_gram) < F.max("doc_id").over(same_gram)),
+            "spread": F.sum(F.when(~F.col("covered"), F.col("n") + MATCH_BYTES - 1)).over(same_gram) > INDEX_BYTES // 2,
         }
     ).filter("covered OR differ")
-    place = F.struct("gram", "at", "n")
+    place = F.struct("gram", "at", "n", "spread")
     shared = cut_lineage(
         met.groupBy("doc_id").agg(
             F.collect_list(F.when(~F.col("covered"), place)).alias("open"),
@@ -203,13 +237,19 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
             ).alias("spans"),
         )
     )
-    compare = shared.filter(F.size("open") > 0).select("doc_id", "open")
+
+    def listed(wanted: Callable[[Column], Column]) -> DataFrame:
+        return shared.select("doc_id", F.filter("open", wanted).alias("open")).filter(F.size("open") > 0)
+
     parts = (
-        _passages(docs.join(compare, "doc_id"))
+        _passages(docs.join(listed(lambda p: ~p.spread), "doc_id"))
         .repartition("gram")
         .sortWithinPartitions("gram")
         .mapInArrow(_covered_parts, "doc_id bigint, start int, end int")
     )
+    spread = listed(lambda p: p.spread)
+    if not spread.isEmpty():
+        parts = parts.unionByName(_covered_strings(docs.join(spread, "doc_id")))
     whole = shared.select("doc_id", F.inline("spans"))
     return (
         whole.unionByName(parts)

@@ -31,3 +31,27 @@ def test_equal_to_looking_up_every_string(spark, seed):
     got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.drop_passages(frame).collect()}
     assert got == expected(docs)
     assert repeated_passages.drop_passages(frame.limit(0)).count() == 0
+
+
+def test_common_phrases_do_not_gather_in_one_index(spark, monkeypatch):
+    pick, limit = random.Random(3), 6000
+    phrase = "".join(pick.choices("abcdefgh ", k=58))
+    docs = [(i, "".join(pick.choices("ijklmn é", k=45)) + phrase[i % 3 :] + str(i) * 30) for i in range(300)]
+    covered_parts = repeated_passages._covered_parts
+
+    def with_limit(batches):
+        def counted():
+            sizes = {}
+            for batch in batches:
+                for gram, passage in zip(batch["gram"].to_pylist(), batch["passage"].to_pylist()):
+                    sizes[gram] = sizes.get(gram, 0) + len(passage)
+                assert max(sizes.values(), default=0) <= limit
+                yield batch
+
+        return covered_parts(counted())
+
+    monkeypatch.setattr(repeated_passages, "INDEX_BYTES", limit)
+    monkeypatch.setattr(repeated_passages, "_covered_parts", with_limit)
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeated_passages.drop_passages(frame).collect()}
+    assert got == expected(docs)
