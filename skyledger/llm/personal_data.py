@@ -24,10 +24,15 @@ from skyledger.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 
 # Characters per window, and from one window to the next.  A span of up to
-# WINDOW - STRIDE characters lies whole in some window.
+# WINDOW - STRIDE characters lies whole in some window; longer ones that are cut
+# are read again in wider windows.
 WINDOW = 64
 STRIDE = 32
 
+# The longest e-mail address: 64 characters, the sign between blanks, and 255
+# characters.  The other kinds are shorter.
+LONGEST_SPAN = 322
+
 # Labelled windows that the tagger is trained on, and passes over them.
 TRAINING_WINDOWS = 3000
 TRAINING_PASSES = 4
@@ -181,25 +186,40 @@ def _window_starts(text: str) -> list[int]:
     return list(starts)
 
 
+def _tag_runs(tags: np.ndarray) -> Iterator[tuple[str, int, int]]:
+    """Spans in the tags of a window, with one that began before it."""
+    for begin in np.flatnonzero((tags % 2 == 1) | ((tags > 0) & (np.arange(len(tags)) == 0))).tolist():
+        later = (tags[begin] + 1) // 2 * 2
+        others = np.flatnonzero(tags[begin + 1 :] != later)
+        yield KINDS[later // 2 - 1], begin, begin + 1 + int(others[0]) if len(others) else len(tags)
+
+
 def tagged_spans(texts: list[str], tagger: CharacterTagger, batch: int = 512) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds in each whole text, overlaps resolved.
 
-    A span cut by the edge of its window is left to the neighbouring window.
-    Of spans that overlap, the longest is kept, then the first."""
-    where = [(i, start) for i, text in enumerate(texts) for start in _window_starts(text)]
+    A span cut by the edge of its window is left to the neighbouring window, or
+    if it is too long for that, to a window of twice the size around it.  Of
+    spans that overlap, the longest is kept, then the first."""
     found: list[set[tuple[str, int, int]]] = [set() for _ in texts]
-    for first in range(0, len(where), batch):
-        part = where[first : first + batch]
-        x = np.array([character_classes(texts[i][s : s + WINDOW].ljust(WINDOW)) for i, s in part])
-        for (i, base), tags in zip(part, tagger.decode(x)):
-            begins = np.flatnonzero(tags % 2)
-            for begin in begins.tolist():
-                end = begin + 1
-                while end < WINDOW and tags[end] == tags[begin] + 1:
-                    end += 1
-                cut = (end == WINDOW and base + WINDOW < len(texts[i])) or (begin == 0 and base > 0)
-                if not cut:
-                    found[i].add((KINDS[tags[begin] // 2], base + begin, min(base + end, len(texts[i]))))
+    size, where = WINDOW, [(i, start, -1) for i, text in enumerate(texts) for start in _window_starts(text)]
+    while where:
+        wider: dict[tuple[int, int, int], None] = {}
+        at_once = max(1, batch * WINDOW // size)
+        for first in range(0, len(where), at_once):
+            part = where[first : first + at_once]
+            x = np.array([character_classes(texts[i][s : s + size].ljust(size)) for i, s, _ in part])
+            for (i, base, middle), tags in zip(part, tagger.decode(x)):
+                for kind, begin, end in _tag_runs(tags):
+                    start, stop = base + begin, min(base + end, len(texts[i]))
+                    if middle >= 0 and not start <= middle < stop:
+                        continue  # not the span that this wider window is for
+                    if (end == size and base + size < len(texts[i])) or (begin == 0 and base > 0):
+                        if WINDOW - STRIDE < stop - start <= LONGEST_SPAN:
+                            centre = (start + stop) // 2
+                            wider[i, max(0, centre - size), centre] = None
+                    elif tags[begin] % 2:
+                        found[i].add((kind, start, stop))
+        size, where = 2 * size, list(wider)
     return [_without_overlaps(sorted(spans, key=lambda s: (s[1] - s[2], s[1], s[0]))) for spans in found]
 
 

@@ -78,6 +78,15 @@ def test_spans_of_whole_texts(spark):
     assert personal_data.mark_personal_data(docs.limit(0)).count() == 0
 
 
+def test_long_spans_are_found_at_every_place():
+    # Made-up addresses in a form without a pattern.
+    tagger = personal_data.trained_tagger()
+    for address in ("marianne.42 @ blumenwiese.example.org", "marianne.42 @ blumenwiesen.example.org", "bartholomew.42 @ blumenwiesen.example.org"):
+        texts = ["word " * 20 + "x" * shift + " write to " + address + " before noon" + " word" * 20 for shift in range(32)]
+        for text, spans in zip(texts, personal_data.find_personal_data(texts, tagger)):
+            assert [text[s["start"] : s["end"]] for s in spans] == [address], text
+
+
 def test_job_counts_pattern_matches(spark, tmp_path):
     text = "ask joe@mail.example.com or (415) 555-0132 today"
     spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
