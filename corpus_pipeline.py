@@ -14,6 +14,7 @@ from skyledger.llm.contamination import mark_leaks
 from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.llm.quality import THRESHOLD, fit_quality, score_quality
 from skyledger.llm.repeated_lines import drop_repeated_lines
+from skyledger.llm.row_keys import with_row_keys
 from skyledger.llm.tokens import default_rank_file, encode_texts
 from skyledger.session import cut_lineage
 from skyledger.sources.tables import read_table
@@ -34,9 +35,12 @@ def drop_seen_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    firsts = near_duplicate_groups(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    One row is kept even if rows are repeated; rows without an id come last."""
+    keyed, key = with_row_keys(docs)
+    firsts = near_duplicate_groups(keyed, key).filter("doc_id = component_id").select(F.col("doc_id").alias(key))
+    return keyed.join(firsts, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

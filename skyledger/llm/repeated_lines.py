@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skyledger.llm.row_keys import with_row_keys
 from skyledger.llm.texts import small_batches, text_blocks
 from skyledger.llm.words import RangeHashes, mixed, split_words, unspaced_characters
 from skyledger.session import cut_lineage
@@ -248,18 +249,22 @@ def drop_repeated_lines(
     """``docs`` with the lines found by :func:`repeated_lines` cut from ``text``.
 
     Every document stays, with an empty text if all its lines are repeated.
-    Adds ``removed_lines``, their number (an existing column is replaced)."""
-    found = repeated_lines(docs, doc_id, text, min_words).toDF("_repeated_in", "_repeated")
+    Adds ``removed_lines``, their number (an existing column is replaced).  Ids
+    may be repeated or NULL: each row is a document of its own, and those without
+    an id come last."""
+    columns = docs.columns + [name for name in ("removed_lines",) if name not in docs.columns]
+    docs, key = with_row_keys(docs, doc_id, text)
+    found = repeated_lines(docs, key, text, min_words).toDF("_repeated_in", "_repeated")
     kept = F.arrow_udf(_without_lines, "string")
     return (
-        docs.join(found, F.col(doc_id) == F.col("_repeated_in"), "left")
+        docs.join(found, F.col(key) == F.col("_repeated_in"), "left")
         .withColumns(
             {
                 text: kept(text, "_repeated"),
                 "removed_lines": F.coalesce(F.size("_repeated"), F.lit(0)),
             }
         )
-        .drop("_repeated_in", "_repeated")
+        .select(columns)
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skyledger.llm.row_keys import with_row_keys
 from skyledger.llm.texts import TextBlock, small_batches, text_blocks
 from skyledger.llm.words import RangeHashes, mixed, run_ends, run_starts
 from skyledger.session import cut_lineage
@@ -260,8 +261,13 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
 def drop_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``kept`` (the bytes of each text outside its repeated passages) and
-    ``n_spans`` (maximal runs removed); existing columns are replaced."""
-    found = repeated_passages(docs, doc_id, text).toDF("_repeated_in", "_repeated")
+    ``n_spans`` (maximal runs removed); existing columns are replaced.  Ids may be
+    repeated or NULL: each row is a document of its own, and those without an id
+    come last."""
+    added = [name for name in ("kept", "n_spans") if name not in docs.columns]
+    columns = docs.columns + added
+    docs, key = with_row_keys(docs, doc_id, text)
+    found = repeated_passages(docs, key, text).toDF("_repeated_in", "_repeated")
 
     @F.arrow_udf("struct<kept:binary,n_spans:int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -277,11 +283,9 @@ def drop_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             counts.append(n)
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(counts, pa.int32())], ["kept", "n_spans"])
 
-    joined = docs.join(found, F.col(doc_id) == F.col("_repeated_in"), "left")
+    joined = docs.join(found, F.col(key) == F.col("_repeated_in"), "left")
     joined = joined.withColumn("_cut", cut.asNondeterministic()(text, "_repeated"))
-    return joined.withColumns({"kept": F.col("_cut.kept"), "n_spans": F.col("_cut.n_spans")}).drop(
-        "_cut", "_repeated_in", "_repeated"
-    )
+    return joined.withColumns({"kept": F.col("_cut.kept"), "n_spans": F.col("_cut.n_spans")}).select(columns)
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
