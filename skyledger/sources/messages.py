@@ -40,12 +40,21 @@ def _with_variant_text(kind: T.DataType) -> T.DataType:
 
 _LENIENT_SCHEMA = _with_variant_text(MESSAGE_SCHEMA)
 
+# Parsed behind each payload, to tell whether the payload was whole: the parser
+# ignores what follows a complete value.  No place has this latitude.
+_END_LATITUDE = 1000.0
+_END = f'{{"location":{{"lat":{_END_LATITUDE}}}}}'
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 
 def _leaf(value: Column, path: tuple[str, ...]) -> Column:
-    """A decoded field; text fields are NULL unless the JSON value was text."""
+    """A decoded field; text fields are NULL unless the JSON value was text, and
+    numbers beyond the range of their type are NULL."""
     kind = MESSAGE_SCHEMA
     for name in path:
         kind = kind[name].dataType
+    if isinstance(kind, T.DoubleType):
+        return F.when(F.abs(value) < float("inf"), value)
     if not isinstance(kind, T.StringType):
         return value
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -62,13 +71,12 @@ def decode_observations(records: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     fields, such as the windows' test for a usable event time, below the
     projection by copying the parse into the filter, and every payload is
     parsed twice."""
-    text = F.col("value").cast("string")
-    # The field parser keeps what it read before a payload broke off, so the
-    # payload must first be valid JSON as a whole.
-    fields = F.from_json(text, _LENIENT_SCHEMA, {"allowNonNumericNumbers": "false"})
-    message = F.when(F.try_parse_json(text).isNotNull(), fields)
-    row = F.struct(*[F.col(c) for c in keep], message.alias("_message"))
-    parsed = records.select(F.inline(F.array(row)))
+    payload_and_end = F.concat(F.lit("["), F.col("value").cast("string"), F.lit(f",{_END}]"))
+    both = F.from_json(payload_and_end, T.ArrayType(_LENIENT_SCHEMA), _STRICT_JSON)
+    row = F.struct(*[F.col(c) for c in keep], both.alias("_both"))
+    read = records.select(F.inline(F.array(row)))
+    whole = (F.size("_both") == 2) & (F.get("_both", F.lit(1))["location"]["lat"] == _END_LATITUDE)
+    parsed = read.select(*keep, F.when(whole, F.get("_both", F.lit(0))).alias("_message"))
     leaves = [
         _leaf(F.col("_message." + ".".join(path)), path).alias(name)
         for path, name, _ in OBSERVATION_LEAVES

@@ -26,6 +26,18 @@ def test_payload_cut_anywhere_is_all_null(spark):
         assert all(v is None for k, v in row.items() if k != "offset"), row
 
 
+def test_text_after_the_object_is_all_null(spark):
+    text = json.dumps(PAYLOAD)
+    for row in decoded(spark, [text + tail for tail in (" x", "}", "]", ",{}", "],[", text, ",{}],{}")]):
+        assert all(v is None for k, v in row.items() if k != "offset"), row
+    assert decoded(spark, [f" {text}\n"])[0]["temp_c"] == 2.5
+
+
+def test_number_beyond_its_type_and_repeated_field(spark):
+    texts = ['{"location":{"lat":-3e400,"name":"x"}}', '{"location":{"name":"x","name":"y"}}']
+    assert [(r["lat"], r["location_name"]) for r in decoded(spark, texts)] == [(None, "x"), (None, "y")]
+
+
 def test_field_of_another_type_is_null_alone(spark):
     texts = []
     for value in ("5", '{"a":1}', "true", "null"):
