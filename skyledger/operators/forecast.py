@@ -1,24 +1,25 @@
 """Hourly temperature forecast per city from its weather history.
 
-The model has three parts, all fitted with grouped sums so that one scan and
-one small shuffle fit every city at once, however long its record:
-
-* a climatology: a level for each city, calendar month and hour of day,
-  which carries the seasonal and daily cycles;
-* a warming trend: one slope per city, fitted by least squares *within* the
-  month-hour groups (so the seasonal cycle does not leak into the slope),
-  and only for cities whose record spans several years;
-* persistence: the last observed departure from that baseline, fading with
-  an e-folding time of a day.
-
-A forecast for hour ``t`` of city ``c`` is
-``level[c, month(t), hour(t)] + slope[c] * years(t) + last_anomaly[c] * exp(-h / tau)``
-where ``h`` is the lead time in hours.  Month-hours a city has never seen
-fall back to the city-wide level.
-"""
+The temperature of an hour is modelled as
+
+* a level, with a yearly and a daily cycle of two harmonics each and their
+  products, so that the daily cycle may change over the year;
+* a linear trend;
+* the departure from these on the city's last day, which fades at the rate
+  at which such departures have faded in its record.
+
+All are fitted from sums per city and day.  Spark takes these sums in one scan
+with a partial step before the shuffle; one small system of equations per city
+is then solved in Python.  Each coefficient is pulled towards zero as if a fixed
+amount of evidence spoke for it, so a short record has little trend and a flat
+year, and both grow steadily with its length."""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,151 +27,139 @@ from skyledger.operators.joins import join_lookup
 from skyledger.session import cut_lineage
 
 DEFAULT_HORIZON_HOURS = 168
-PERSISTENCE_HOURS = 24.0
-# Least pooled within-group variance of time (years squared) for a trend to
-# be fitted; records of a few months or scattered weeks give none.
-MIN_TREND_VARIANCE = 1.0
-_DAYS_PER_YEAR = 365.25
-_DAYS_TO_2000 = 10957  # 1970-01-01 to 2000-01-01
-
+HARMONICS = 2
 
-def _years(time: Column) -> Column:
-    """Time in years since 2000-01-01, independent of the session time zone."""
-    days = F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) - F.lit(_DAYS_TO_2000)
-    return (days + F.hour(time) / F.lit(24.0)) / F.lit(_DAYS_PER_YEAR)
+# Standard deviations expected before any reading is seen: of the coefficients of
+# the yearly and daily cycle and their products in °C, of the trend in °C a year,
+# and of the weather around them, which keeps its state for some hours.
+YEARLY_C = 10.0
+DAILY_C = 5.0
+PRODUCT_C = 1.0
+TREND_C_PER_YEAR = 0.05
+WEATHER_C = 4.0
+WEATHER_HOURS = 48
 
+# Days without persistence that the record is taken to start with.
+STEADY_DAYS = 30
 
-def _hours_between(later: Column, earlier: Column) -> Column:
-    """Whole hours from ``earlier`` to ``later``, independent of the session
-    time zone."""
-    days = F.datediff(F.to_date(later), F.to_date(earlier))
-    return days * F.lit(24) + F.hour(later) - F.hour(earlier)
-
-
-def _observations(history: DataFrame) -> DataFrame:
-    t = F.col("time")
-    return history.where(t.isNotNull() & F.col("temperature_2m_C").isNotNull()).select(
-        "city",
-        t.alias("time"),
-        F.month(t).alias("month"),
-        F.hour(t).alias("hour"),
-        _years(t).alias("x"),
-        F.col("temperature_2m_C").alias("y"),
+_DAYS_PER_YEAR = 365.25
+_N_CYCLE = 1 + 2 * HARMONICS
+_PAIRS = [(i, j) for i in range(_N_CYCLE) for j in range(i, _N_CYCLE)]
+
+_MODEL_SCHEMA = (
+    "city string, coefficients array<double>, trend double, middle double, "
+    "last_time timestamp_ntz, last_anomaly double, carried double"
+)
+
+
+def _day_number(time: Column) -> Column:
+    """Days since 2000-01-01, independent of the session time zone."""
+    return F.datediff(F.to_date(time), F.lit("2000-01-01").cast("date"))
+
+
+def _cycle(turns: Column) -> list[Column]:
+    """1 and the harmonics of a cycle at that many full turns."""
+    waves = [f(turns * (2 * math.pi * k)) for k in range(1, HARMONICS + 1) for f in (F.cos, F.sin)]
+    return [F.lit(1.0), *waves]
+
+
+def _yearly(days: np.ndarray) -> np.ndarray:
+    """:func:`_cycle` of the year, for numbers of days."""
+    turns = 2 * np.pi * days / _DAYS_PER_YEAR
+    return np.stack([np.ones(len(days))] + [f(turns * k) for k in range(1, HARMONICS + 1) for f in (np.cos, np.sin)], 1)
+
+
+def _fit_city(sums: pd.DataFrame) -> pd.DataFrame:
+    """The model of one city from its daily sums."""
+    days = sums["day"].to_numpy(np.float64)
+    products = np.zeros((len(days), _N_CYCLE, _N_CYCLE))
+    for i, j in _PAIRS:
+        products[:, i, j] = products[:, j, i] = sums[f"d{i}{j}"]
+    readings = sums[[f"y{i}" for i in range(_N_CYCLE)]].to_numpy()
+    hours = products[:, 0, 0]
+    middle = float((days * hours).sum() / hours.sum())
+    yearly = np.column_stack([_yearly(days), (days - middle) / _DAYS_PER_YEAR])
+    # Every product of a yearly and a daily term, and the trend without a daily cycle.
+    used = np.array([i * _N_CYCLE + j for i in range(_N_CYCLE) for j in range(_N_CYCLE)] + [_N_CYCLE**2])
+    gram = np.einsum("di,dj,dkl->ikjl", yearly, yearly, products, optimize=True).reshape(yearly.shape[1] * _N_CYCLE, -1)
+    target = (yearly.T @ readings).ravel()
+    spread = np.full((_N_CYCLE, _N_CYCLE), PRODUCT_C)
+    spread[:, 0], spread[0, :], spread[0, 0] = YEARLY_C, DAILY_C, np.inf
+    evidence = WEATHER_C**2 * WEATHER_HOURS / np.append(spread.ravel(), TREND_C_PER_YEAR) ** 2
+    found = np.linalg.solve(gram[np.ix_(used, used)] + np.diag(evidence), target[used])
+    full = np.zeros((yearly.shape[1], _N_CYCLE))
+    full.ravel()[used] = found
+    departures = (readings[:, 0] - np.einsum("di,ik,dk->d", yearly, full, products[:, 0])) / hours
+    order = np.argsort(days)
+    days, departures = days[order], departures[order]
+    next_day = np.flatnonzero(np.diff(days) == 1)
+    together = (departures[next_day] * departures[next_day + 1]).sum()
+    alone = (departures[next_day] ** 2).sum() + STEADY_DAYS * WEATHER_C**2
+    return pd.DataFrame(
+        {
+            "city": [sums["city"].iloc[0]],
+            "coefficients": [found[:-1]],
+            "trend": [found[-1]],
+            "middle": [middle],
+            "last_time": [sums["last_time"].max()],
+            "last_anomaly": [departures[-1]],
+            "carried": [min(max(together / alone, 0.0), 1.0)],
+        }
     )
 
 
-def fit_temperature_model(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fit the model; returns ``(levels, cities)``.
-
-    ``levels`` has one row per city, month and hour with its level;
-    ``cities`` one row per city with its slope, city-wide level, last
-    observed time and last anomaly.  The history is scanned once: the
-    month-hour sums also carry each group's latest reading, from which the
-    city's latest reading is taken."""
-    obs = _observations(history)
-    groups = obs.groupBy("city", "month", "hour").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max_by(F.struct("time", "month", "hour", "x", "y"), "time").alias("last"),
-    )
-    # At most 288 rows per city, feeding every later step: stored once so the
-    # history is scanned once.
-    groups = cut_lineage(groups)
-    per_city = groups.groupBy("city").agg(
-        F.sum(F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")).alias("wxx"),
-        F.sum(F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")).alias("wxy"),
-        F.sum("n").alias("n"),
-        F.sum("sx").alias("sx"),
-        F.sum("sy").alias("sy"),
-        F.max_by("last", F.col("last.time")).alias("last"),
-    )
-    enough = F.col("wxx") >= F.lit(MIN_TREND_VARIANCE) * F.col("n")
-    slope = F.when(enough, F.col("wxy") / F.col("wxx")).otherwise(F.lit(0.0))
-    per_city = per_city.select(
-        "city",
-        slope.alias("slope"),
-        (F.col("sy") / F.col("n") - slope * F.col("sx") / F.col("n")).alias("city_level"),
-        "last",
-    )
-    levels = groups.join(per_city.select("city", "slope"), "city").select(
-        "city",
-        "month",
-        "hour",
-        (F.col("sy") / F.col("n") - F.col("slope") * F.col("sx") / F.col("n")).alias("level"),
-    )
-    anchored = per_city.select(
-        "*", F.col("last.month").alias("month"), F.col("last.hour").alias("hour")
-    ).join(levels, ["city", "month", "hour"], "left")
-    cities = anchored.select(
-        "city",
-        "slope",
-        "city_level",
-        F.col("last.time").alias("last_time"),
-        (
-            F.col("last.y")
-            - F.coalesce(F.col("level"), F.col("city_level"))
-            - F.col("slope") * F.col("last.x")
-        ).alias("last_anomaly"),
+def fit_temperature_model(history: DataFrame) -> DataFrame:
+    """One row per city with a reading: the ``coefficients`` of the cycles, the
+    ``trend`` in °C a year around day ``middle``, the ``last_time`` of a reading,
+    the mean departure of that day (``last_anomaly``) and the share of it that
+    is ``carried`` over to the next day.
+
+    Hours stored more than once count as often; their order does not matter."""
+    time, reading = F.col("time"), F.col("temperature_2m_C")
+    daily = _cycle(F.hour(time) / 24)
+    sums = (
+        history.where(time.isNotNull() & reading.isNotNull())
+        .groupBy("city", _day_number(time).alias("day"))
+        .agg(
+            *[F.sum(daily[i] * daily[j]).alias(f"d{i}{j}") for i, j in _PAIRS],
+            *[F.sum(reading * wave).alias(f"y{i}") for i, wave in enumerate(daily)],
+            F.max(time).alias("last_time"),
+        )
     )
-    return levels, cities
+    return sums.groupBy("city").applyInPandas(_fit_city, _MODEL_SCHEMA)
 
 
-def predict_temperature(
-    levels: DataFrame,
-    cities: DataFrame,
-    hours: DataFrame,
-    persistence_hours: float = PERSISTENCE_HOURS,
-) -> DataFrame:
+def predict_temperature(model: DataFrame, hours: DataFrame) -> DataFrame:
     """Model temperatures for the ``(city, time)`` rows of ``hours``.
 
     Adds ``lead_hours`` (hours after the city's last reading),
-    ``baseline_temperature_2m_C`` (climatology plus trend) and
-    ``forecast_temperature_2m_C`` (baseline plus fading persistence); all are
-    NULL for a city the model has not seen."""
-    keyed = hours.join(cities, "city", "left").withColumns(
-        {"month": F.month("time"), "hour": F.hour("time")}
-    )
-    joined = keyed.join(levels, ["city", "month", "hour"], "left")
-    lead = _hours_between(F.col("time"), F.col("last_time"))
-    baseline = F.coalesce(F.col("level"), F.col("city_level")) + F.col("slope") * _years(F.col("time"))
-    fade = F.exp(-F.greatest(lead, F.lit(0.0)) / F.lit(persistence_hours))
-    return joined.select(
-        *hours.columns,
-        lead.alias("lead_hours"),
-        baseline.alias("baseline_temperature_2m_C"),
-        (baseline + F.col("last_anomaly") * fade).alias("forecast_temperature_2m_C"),
+    ``baseline_temperature_2m_C`` (cycles and trend) and
+    ``forecast_temperature_2m_C`` (with the fading last departure); all are NULL
+    for a city the model has not seen."""
+    time, day = F.col("time"), _day_number(F.col("time"))
+    terms = [a * b for a in _cycle(day / _DAYS_PER_YEAR) for b in _cycle(F.hour(time) / 24)]
+    baseline = sum((F.get("coefficients", F.lit(i)) * term for i, term in enumerate(terms)), F.lit(0.0))
+    baseline = baseline + F.col("trend") * (day - F.col("middle")) / _DAYS_PER_YEAR
+    lead = F.datediff(F.to_date(time), F.to_date("last_time")) * 24 + F.hour(time) - F.hour("last_time")
+    kept = F.pow("carried", F.greatest(lead, F.lit(0)) / 24)
+    return (
+        join_lookup(hours, model, ["city"], "left")
+        .withColumns({"lead_hours": lead, "baseline_temperature_2m_C": baseline})
+        .withColumn("forecast_temperature_2m_C", F.col("baseline_temperature_2m_C") + F.col("last_anomaly") * kept)
+        .select(*hours.columns, "lead_hours", "baseline_temperature_2m_C", "forecast_temperature_2m_C")
     )
 
 
-def forecast_temperature(
-    history: DataFrame,
-    horizon_hours: int = DEFAULT_HORIZON_HOURS,
-    persistence_hours: float = PERSISTENCE_HOURS,
-) -> DataFrame:
+def forecast_temperature(history: DataFrame, horizon_hours: int = DEFAULT_HORIZON_HOURS) -> DataFrame:
     """Hourly temperature forecasts for the ``horizon_hours`` after each city's
-    last observation.
-
-    Columns: ``city``, ``time`` (the forecast hour), ``lead_hours``,
-    ``baseline_temperature_2m_C`` (climatology plus trend) and
-    ``forecast_temperature_2m_C`` (baseline plus fading persistence)."""
-    levels, cities = fit_temperature_model(history)
-    hours = cities.select(
-        "city",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"),
-        "last_time",
-    ).select("city", (F.col("last_time") + F.make_dt_interval(hours=F.col("step"))).alias("time"))
-    predicted = predict_temperature(levels, cities, hours, persistence_hours)
-    return predicted
-
-
-def forecast_backtest(
-    history: DataFrame,
-    holdout_hours: int = DEFAULT_HORIZON_HOURS,
-    persistence_hours: float = PERSISTENCE_HOURS,
-) -> DataFrame:
+    last reading; the columns are those of :func:`predict_temperature`."""
+    model = cut_lineage(fit_temperature_model(history))
+    hours = model.select("city", "last_time", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"))
+    times = hours.select("city", (F.col("last_time") + F.make_dt_interval(hours=F.col("step"))).alias("time"))
+    return predict_temperature(model, times)
+
+
+def forecast_backtest(history: DataFrame, holdout_hours: int = DEFAULT_HORIZON_HOURS) -> DataFrame:
     """Forecast skill per city on its most recent ``holdout_hours``.
 
     Each city's history is cut ``holdout_hours`` before its last reading; the
@@ -188,14 +177,13 @@ def forecast_backtest(
         )
     )
     marked = join_lookup(readings, cuts, ["city"])
-    train = marked.where(t <= F.col("cut")).drop("cut")
     actual = (
         marked.where(t > F.col("cut"))
         .groupBy("city", "time")
         .agg(F.avg("temperature_2m_C").alias("actual"))
     )
-    levels, cities = fit_temperature_model(train)
-    scored = predict_temperature(levels, cities, actual, persistence_hours)
+    model = cut_lineage(fit_temperature_model(marked.where(t <= F.col("cut"))))
+    scored = predict_temperature(model, actual)
     error = F.col("forecast_temperature_2m_C") - F.col("actual")
     return scored.groupBy("city").agg(
         F.count(F.lit(1)).alias("evaluated_hours"),
