@@ -1,9 +1,10 @@
-"""Climate statistics per city: yearly indices and the long-term trend."""
+"""Climate statistics per city: yearly indices, spells, extremes and the trend."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 # Daily thresholds: °C for the temperature indices, mm for rainfall.
 FREEZING_C = 0
@@ -11,6 +12,13 @@ SUMMER_DAY_C = 25
 TROPICAL_NIGHT_C = 20
 HEAVY_RAIN_MM = 10
 WET_DAY_MM = 1
+HOT_DAY_C = 30
+
+# Days a heat wave or dry spell lasts at least.
+SPELL_DAYS = 3
+
+# Percentiles are right to within this share of a calendar day's readings.
+RANK_ERROR = 0.001
 
 
 def _longest_run(days: Column) -> Column:
@@ -24,17 +32,13 @@ def _longest_run(days: Column) -> Column:
     return F.aggregate(days, start, step, lambda state: state["best"])
 
 
-def yearly_climate_indices(data: DataFrame) -> DataFrame:
-    """Frost, ice, summer and heavy-rain days, tropical nights and the longest
-    dry spell per city and calendar year.
-
-    A day is whatever hours a city has of one date.  Hours stored more than
-    once count once for rainfall, with their highest value, so a file ingested
-    twice changes nothing.  A day without any value of a measure counts for none
-    of its indices and ends a dry spell, as does a missing date.
+def daily_extremes(data: DataFrame) -> DataFrame:
+    """Lowest (``low``) and highest temperature (``high``) and rainfall
+    (``rain``) of each ``city`` and ``day``; an hour stored more than once counts
+    once for rainfall, with its highest value.
 
     Rows are shuffled by city and day once; the hour and day aggregations both
-    use that partitioning.  A year's dry days are at most 366 numbers."""
+    use that partitioning."""
     hours = (
         data.where(F.col("time").isNotNull())
         .select("city", F.to_date("time").alias("day"), "time", "temperature_2m_C", "precipitation_mm")
@@ -46,9 +50,21 @@ def yearly_climate_indices(data: DataFrame) -> DataFrame:
             F.max("precipitation_mm").alias("rain"),
         )
     )
-    days = hours.groupBy("city", "day").agg(
+    return hours.groupBy("city", "day").agg(
         F.min("low").alias("low"), F.max("high").alias("high"), F.round(F.sum("rain"), 2).alias("rain")
     )
+
+
+def yearly_climate_indices(data: DataFrame) -> DataFrame:
+    """Frost, ice, summer and heavy-rain days, tropical nights and the longest
+    dry spell per city and calendar year.
+
+    A day is whatever hours a city has of one date.  Hours stored more than
+    once count once for rainfall, with their highest value, so a file ingested
+    twice changes nothing.  A day without any value of a measure counts for none
+    of its indices and ends a dry spell, as does a missing date.  A year's dry
+    days are at most 366 numbers."""
+    days = daily_extremes(data)
     low, high, rain = F.col("low"), F.col("high"), F.col("rain")
     dry_days = F.sort_array(F.collect_list(F.when(rain < WET_DAY_MM, F.dayofyear("day"))))
     return days.groupBy("city", F.year("day").alias("year")).agg(
@@ -86,6 +102,67 @@ GROUP BY 1, 2
 """
 
 
+def heat_waves_and_dry_spells(data: DataFrame) -> DataFrame:
+    """Every longest possible run of at least ``SPELL_DAYS`` dates of a city that
+    are all hot (``heat``) or all dry (``dry``), across the ends of years.
+
+    A date without readings, or without any value of the measure, ends a run.
+    ``max_temperature_c`` and ``rainfall_mm`` are the highest temperature and the
+    rain of the whole run.  The days of a city, one row each, are put in order
+    once for each kind."""
+    days = daily_extremes(data)
+    kinds = F.array(
+        F.when(F.col("high") >= HOT_DAY_C, F.lit("heat")), F.when(F.col("rain") < WET_DAY_MM, F.lit("dry"))
+    )
+    marked = days.withColumn("kind", F.explode(F.array_compact(kinds)))
+    # Consecutive dates less their place in the order give the same date.
+    place = F.row_number().over(Window.partitionBy("city", "kind").orderBy("day"))
+    runs = marked.withColumn("run", F.date_sub("day", place)).groupBy("city", "kind", "run")
+    return (
+        runs.agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days"),
+            F.max("high").alias("max_temperature_c"),
+            F.round(F.sum("rain"), 2).alias("rainfall_mm"),
+        )
+        .where(F.col("days") >= SPELL_DAYS)
+        .drop("run")
+    )
+
+
+def calendar_day_extremes(data: DataFrame) -> DataFrame:
+    """Temperature records and percentiles per city and day of the year, over all
+    years and hours; repeated rows count every time.
+
+    Percentiles come from sketches that are merged over partitions, so a city of
+    any size sends one sketch per task and calendar day."""
+    time, reading = F.col("time"), F.col("temperature_2m_C")
+    low = F.min(F.struct(reading.alias("value"), F.year(time).alias("year")))
+    high = F.min(F.struct((-reading).alias("value"), F.year(time).alias("year")))
+    return (
+        data.where(time.isNotNull() & reading.isNotNull())
+        .groupBy("city", F.month(time).alias("month"), F.day(time).alias("day"))
+        .agg(
+            F.count("*").alias("hours"),
+            low.alias("low"),
+            high.alias("high"),
+            F.percentile_approx(reading, [0.1, 0.5, 0.9], round(1 / RANK_ERROR)).alias("percentiles"),
+        )
+        .select(
+            "city",
+            "month",
+            "day",
+            "hours",
+            F.col("low.value").alias("record_low_c"),
+            F.col("low.year").alias("record_low_year"),
+            *[F.get("percentiles", F.lit(i)).alias(name) for i, name in enumerate(("p10_c", "median_c", "p90_c"))],
+            (-F.col("high.value")).alias("record_high_c"),
+            F.col("high.year").alias("record_high_year"),
+        )
+    )
+
+
 def temperature_trend(data: DataFrame) -> DataFrame:
     """Warming or cooling per city in °C per decade.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import climate, forecast, marts, reports
+from skyledger.operators import climate, forecast, homogeneity, marts, reports
 from skyledger.plans.storage import CLOUDY_SEASON_TABLE, WIND_TABLE, WINTER_TABLE, Warehouse
 from skyledger.sources.tables import HOURLY_WEATHER, read_table
 
@@ -179,6 +179,21 @@ def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.temperature_trend(hourly(spark, data_dir))
 
 
+def heat_waves_and_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every heat wave and dry spell of each city, with dates and severity."""
+    return climate.heat_waves_and_dry_spells(hourly(spark, data_dir))
+
+
+def calendar_day_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature records and percentiles per city and day of the year."""
+    return climate.calendar_day_extremes(hourly(spark, data_dir))
+
+
+def homogeneous_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of each city's record without a break against other cities."""
+    return homogeneity.homogeneous_periods(hourly(spark, data_dir))
+
+
 def temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature forecast for the week after each city's last reading."""
     return forecast.forecast_temperature(hourly(spark, data_dir))

@@ -25,7 +25,7 @@ from skyledger.sources.messages import (
     trim_observations as trim,
 )
 from skyledger.sources.tables import CITY_SOURCES, HOURLY_WEATHER, OBSERVATION_MESSAGES, read_table, table_path
-from skyledger.streaming import anomalies, compaction, consumer
+from skyledger.streaming import anomalies, compaction, consumer, corrections
 from skyledger.streaming.replay import replay_archive, replay_in_time_order
 
 # Offset slices a replay is cut into; the late-data report cuts finer so
@@ -288,6 +288,22 @@ def live_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(anomalies.ANOMALY_TABLE).select(*anomalies.ANOMALY_COLUMNS)
 
 
+def corrected_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window measures in which each reading counts once, however often and
+    however late it was delivered; the topic arrives in several micro-batches."""
+    warehouse = Warehouse.for_run(spark, "corrected")
+    replay_archive(
+        spark,
+        _records(spark, data_dir),
+        warehouse.path("_landing"),
+        REPLAY_SLICES,
+        lambda path: consumer.run_until_done(
+            [corrections.start_corrected_windows(archived_records(spark, path), warehouse)]
+        ),
+    )
+    return corrections.read_corrected_windows(warehouse)
+
+
 def compact_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic in several micro-batches, compact its
     tables, and return the windows with their revisions before and after."""
