@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skyledger.llm.row_keys import with_row_keys
 from skyledger.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -108,18 +109,31 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), (equal / F.lit(BINS) - by_chance) / (1 - by_chance))
 
 
+def _place_among(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are at most ``value``, by halving."""
+    if not bounds:
+        return F.lit(0)
+    # One constant of the plan, however many bounds there are.
+    known = F.from_json(F.lit(str(bounds)), "array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1) <= value, n + step).otherwise(n)
+    )
+
+
 def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` for each of ``columns``: its value in the row with
     the next larger ``order``, an integer column without repeats; the last row
     takes the first row's.
 
     Rows are dealt into ranges of ``order`` and sorted there; the first row of
-    each range is also sent to the range before it.  Ids that lie unevenly make
-    uneven ranges, with the same result."""
-    low, high, rows = docs.agg(F.min(order), F.max(order), F.count("*")).first()
-    ranges = max(1, min(MAX_RANGES, (rows or 0) // RANGE_ROWS))
-    width = ((high or 0) - (low or 0)) // ranges + 1
-    own = F.floor((F.col(order) - F.lit(low or 0)) / F.lit(width))
+    each range is also sent to the range before it.  The ranges' bounds are
+    approximate quantiles, so ids may lie as unevenly as they like."""
+    rows = docs.count()
+    ranges = max(1, min(MAX_RANGES, rows // RANGE_ROWS))
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = docs.agg(F.percentile_approx(order, shares, 10 * ranges)).first()[0] if shares else []
+    own = _place_among(F.col(order), sorted(set(bounds or ())))
     everything = Window.orderBy("_range")
     # One row per range, at most MAX_RANGES.
     firsts = docs.groupBy(own.alias("_range")).agg(F.min(order).alias("_first"))
@@ -143,14 +157,18 @@ def with_next(docs: DataFrame, order: str, columns: list[str]) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every document and an edited form of it, whose last quarter
     is replaced by the start of the next document, and compare the document
-    with both that form and the next document."""
+    with both that form and the next document.
+
+    Documents with equal ids follow each other in an order given by their texts,
+    and those without an id come last."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", text.alias("text"), minhash_fingerprint(F.col("text")).alias("fingerprint")
+    docs, key = with_row_keys(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = docs.select(
+        "doc_id", F.col(key).alias("place"), text.alias("text"), minhash_fingerprint(F.col("text")).alias("fingerprint")
     )
     n_chars, n_replaced = F.length("text"), F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - n_replaced), F.substring("next_text", F.lit(1), n_replaced))
-    rows = with_next(docs, "doc_id", ["text", "fingerprint"]).select(
+    rows = with_next(docs, "place", ["text", "fingerprint"]).select(
         "doc_id",
         n_chars.cast("bigint").alias("n_chars"),
         edited.alias("edited"),

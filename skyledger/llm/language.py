@@ -19,12 +19,14 @@ from pyspark.sql.window import Window
 
 from skyledger.llm.quality import held_out
 from skyledger.llm.texts import small_batches
+from skyledger.session import cut_lineage
 from skyledger.sources.tables import read_table
 
 UNDETERMINED = "und"
 
 # Training reads about this many documents of each language, chosen by a hash
-# of their ids; the most frequent words and n-grams of each language are kept.
+# of their ids; the most frequent words and n-grams of each language are kept,
+# with their counts in all languages.
 SAMPLE_DOCS = 3000
 KEPT_WORDS = 20_000
 KEPT_GRAMS = 20_000
@@ -37,9 +39,18 @@ SMOOTHING = 0.5
 # Scored unseen words that a worker remembers.
 REMEMBERED_WORDS = 200_000
 
+# Runs of letters; the pattern also takes number signs such as ½, which are none.
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case."""
+    words = _WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return re.sub(r"\S", lambda c: c[0] if c[0].isalpha() else " ", " ".join(words)).split()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log frequencies per language of words, and of n-grams by length; a word
@@ -67,7 +78,7 @@ class LanguageModel:
 
         ``und`` with probability 0 if the text has no letter or the model knows
         no language."""
-        counts = Counter(_WORD.findall((text or "").lower()))
+        counts = Counter(words_of(text or ""))
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
         totals = [0.0] * len(self.languages)
@@ -100,17 +111,22 @@ def _log_frequencies(rows, languages: tuple[str, ...]) -> dict[str, tuple[float,
 
 
 def _most_frequent(counts: DataFrame, kept: int, *kind: Column) -> Iterator[tuple[str, str, int, int]]:
-    """The ``kept`` most frequent keys of each language, with its total count."""
+    """Counts in every language of the keys that are among the ``kept`` most
+    frequent ones of any, with the languages' total counts."""
+    counts = cut_lineage(counts)
     each = Window.partitionBy("lang", *kind)
     totals = counts.groupBy("lang", *[k.alias("kind") for k in kind]).agg(F.sum("n").alias("total"))
     on = ["lang", "kind"] if kind else ["lang"]
-    top = (
-        counts.withColumns({"kind": kind[0]} if kind else {})
-        .withColumn("rank", F.row_number().over(each.orderBy(F.desc("n"), "key")))
-        .filter(F.col("rank") <= kept)
-    )
+    rank = F.row_number().over(each.orderBy(F.desc("n"), "key"))
+    top = counts.withColumn("rank", rank).filter(F.col("rank") <= kept).select("key").distinct()
     # Whole columns take a fraction of the memory of as many row objects.
-    found = top.join(F.broadcast(totals), on).select("key", "lang", "n", "total").toArrow()
+    found = (
+        counts.join(top, "key", "left_semi")
+        .withColumns({"kind": kind[0]} if kind else {})
+        .join(F.broadcast(totals), on)
+        .select("key", "lang", "n", "total")
+        .toArrow()
+    )
     return zip(*[column.to_pylist() for column in found.columns])
 
 

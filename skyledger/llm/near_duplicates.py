@@ -211,8 +211,9 @@ def near_duplicate_groups(
     Returns (``doc_id``, ``fingerprint``, ``component_id``) for every row of
     ``docs``: the fingerprint as bigint and the smallest id among all documents
     that can be reached over links, the document's own included.  NULL, empty
-    and blank texts have fingerprint zero and are linked like any other.  Ids
-    are integers and not NULL; other columns are ignored."""
+    and blank texts have fingerprint zero and are linked like any other.  Ids are
+    integers and may be repeated.  Rows without an id are linked too, and have a
+    NULL component only if no row they reach has an id.  Other columns are ignored."""
 
     @F.arrow_udf("bigint")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -223,13 +224,16 @@ def near_duplicate_groups(
     hashed = cut_lineage(
         docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), fingerprint(text).alias("fingerprint"))
     )
-    distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(fingerprint_links(distinct, max_bits))
-    labels = cut_lineage(
-        distinct.join(components, distinct.node == components.vertex, "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("component_id")
+    distinct = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    # Links are between fingerprints, so rows without an id are linked like any other.
+    links = fingerprint_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), max_bits)
+    components = cut_lineage(
+        distinct.join(connected_components(links), F.col("fingerprint") == F.col("vertex"), "left").select(
+            "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
         )
     )
+    smallest = cut_lineage(components.groupBy("component").agg(F.min("least").alias("component_id")))
+    labels = components.join(smallest, "component").select("fingerprint", "component_id")
     return hashed.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

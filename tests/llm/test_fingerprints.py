@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import fingerprints
 
@@ -40,3 +41,27 @@ def test_few_rows(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc_id: r.next_text for r in fingerprints.with_next(docs, "doc_id", ["text"]).collect()}
     assert got == {i: rows[(k + 1) % len(rows)][1] for k, (i, _) in enumerate(rows)}
+
+
+def test_next_row_with_uneven_ids(spark):
+    """One id far beyond the others leaves the ranges even."""
+    ids = [*range(3000), *range(10**6, 10**6 + 40, 7), 10**15]
+    docs = spark.createDataFrame([(i,) for i in ids], "id bigint").repartition(7)
+    found = {r.id: r.next_id for r in fingerprints.with_next(docs, "id", ["id"]).collect()}
+    assert found == dict(zip(ids, ids[1:] + ids[:1]))
+    bounds = [3, 5, 9, 11, 20]
+    places = spark.range(25).select(fingerprints._place_among(F.col("id"), bounds).alias("n")).collect()
+    assert [r.n for r in places] == [sum(b <= i for b in bounds) for i in range(25)]
+
+
+def test_rows_without_an_id_come_last(spark, tmp_path):
+    rows = [(2, "b " * 9), (None, "n " * 8), (2, "b " * 9), (1, "a " * 8)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {(r.doc_id, r.edited_sha256) for r in fingerprints.document_fingerprints(spark, str(tmp_path)).collect()}
+
+    def edited(text, following):
+        n = len(text) // 4
+        return hashlib.sha256((text[: len(text) - n] + following[:n]).encode()).hexdigest()
+
+    a, b, n = "a " * 8, "b " * 9, "n " * 8
+    assert got == {(1, edited(a, b)), (2, edited(b, b)), (2, edited(b, n)), (None, edited(n, a))}

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -94,3 +95,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     rows = components.connected_components(spark.createDataFrame(links, "a int, b int")).collect()
     assert {r.vertex: r.component for r in rows} == {**{i: 0 for i in range(1, 61)}, **{i: 500 for i in range(501, 700)}}
     assert len(rows) == 60 + 199
+
+
+def test_rows_without_an_id_are_linked(spark):
+    text = "one and the same text of some words in a row"
+    rows = [(None, text), (7, text), (7, text), (None, "quite another text that stands here alone today"), (None, None)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 7), (7, 7), (7, 7)]
+    # Texts that differ in their last word only, all without an id.
+    base = " ".join(str(i * i) for i in range(99))
+    hashes = {word: near_duplicates.simhash(f"{base} {word}".encode(), 3) for word in map(str, range(60))}
+    pair = next(p for p in combinations(hashes, 2) if 0 < (hashes[p[0]] ^ hashes[p[1]]).bit_count() <= 3)
+    only = spark.createDataFrame([(None, f"{base} {word}") for word in pair], "doc_id bigint, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicate_groups(only).collect()] == [None, None]
