@@ -83,6 +83,12 @@ def _field(column: str) -> Column:
     return F.get(F.col("fields"), F.col(f"pos_{column}"))
 
 
+def _number(column: str, kind: str) -> Column:
+    """A field as a number; only digits, signs, points and blanks may stand in it,
+    as casts also take ``1.5d``, ``0x1p3``, ``NaN`` and ``Infinity``."""
+    return F.when(_field(column).rlike("^[0-9.+ -]+$"), _field(column)).try_cast(kind)
+
+
 def _with_city(files: DataFrame, city_sources: DataFrame, how: str) -> DataFrame:
     """Add the ``city`` of each file, looked up by the last part of its name;
     files in different folders may share it."""
@@ -118,7 +124,7 @@ def parse_exports(
     joined = join_lookup(data_lines(lines), lookup, ["file_name"], **kwargs)
     return joined.select(
         parse_hour_text(_field("time")).alias("time"),
-        *[_field(c).try_cast(kind).alias(c) for c, kind in FACT_MEASURES],
+        *[_number(c, kind).alias(c) for c, kind in FACT_MEASURES],
         "city",
     )
 

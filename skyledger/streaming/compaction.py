@@ -25,6 +25,7 @@ from skyledger.streaming.consumer import (
     UNPARSED_TABLE,
     WINDOW_QUERY,
     WINDOW_TABLES,
+    live_schemas,
 )
 
 # Partition of the compacted rows.  Micro-batches count from 0, so none ever
@@ -50,7 +51,7 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, table: str, committed: int, keep) -> None:
-    rows = warehouse.read(table).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    rows = warehouse.read(table, live_schemas()[table])
     batch = F.col("batch_id")
     if rows.where((batch > COMPACTED_BATCH) & (batch <= committed)).isEmpty():
         return

@@ -38,7 +38,7 @@ from skyledger.operators.windows import (
     sliding_window_summary,
 )
 from skyledger.plans.storage import Warehouse
-from skyledger.schemas import OBSERVATION_COLUMNS
+from skyledger.schemas import OBSERVATION_COLUMNS, OBSERVATION_LEAVES, PROCESSED_COLUMNS
 from skyledger.sources.messages import (
     RECORD_ID_COLUMNS,
     decode_observations,
@@ -65,6 +65,20 @@ DEFAULT_TRIGGER = "1 minute"
 BATCH_PARTITIONING = ("batch_id",)
 
 
+def live_schemas() -> dict[str, str]:
+    """The schema of every table the consumer writes.  A table without rows has
+    no file to read one from, such as the quarantine list of a clean topic."""
+    flat = {name: f"{name} {kind.simpleString()}" for _, name, kind in OBSERVATION_LEAVES}
+    fields = {
+        RAW_TABLE: [flat[name] for name in OBSERVATION_COLUMNS],
+        PROCESSED_TABLE: [flat[name] for name in PROCESSED_COLUMNS],
+        UNPARSED_TABLE: ["topic string", "partition int", "offset bigint", "reason string"],
+    }
+    for measure, table in WINDOW_TABLES.items():
+        fields[table] = ["location_name string", f"{measure} double", "window_start timestamp", "window_end timestamp"]
+    return {table: ", ".join([*columns, "batch_id bigint"]) for table, columns in fields.items()}
+
+
 def tag_batch(df: DataFrame, batch_id: int) -> DataFrame:
     """Rows marked with the micro-batch that writes them."""
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.plans import live, stored_reports
 from skyledger.plans.ingest import grow_history
 from skyledger.plans.storage import Warehouse
+from skyledger.sources.messages import decode_observations
 from skyledger.sources.tables import read_table
 from skyledger.streaming import anomalies, compaction, consumer
 from tests.compare import assert_same_rows
@@ -63,6 +64,20 @@ def test_consumer_goes_on_after_compaction(spark, sf0001):
     assert warehouse.row_count("raw") == records.count()
 
 
+def test_compaction_of_a_clean_topic_in_a_new_process(spark, sf0001):
+    """Nothing is in quarantine, and the tables are known by their folder alone."""
+    warehouse = Warehouse.for_run(spark, "test")
+    records = read_table(spark, sf0001, "observation_messages")
+    timed = decode_observations(records, ("partition", "offset")).where("last_updated LIKE '2024-__-__ __:__'")
+    landing = warehouse.path("_landing")
+    records.join(timed.select("partition", "offset"), ["partition", "offset"]).select(records.columns).write.parquet(landing)
+    live.consume_archive(spark, landing, warehouse)
+    n_rows = warehouse.row_count("raw")
+    compaction.compact_live_tables(Warehouse(spark, warehouse.root))
+    raw = Warehouse(spark, warehouse.root).read("raw")
+    assert raw.count() == n_rows > 0 and {r.batch_id for r in raw.collect()} == {compaction.COMPACTED_BATCH}
+
+
 def test_readings_meet_their_citys_normals(spark):
     # Towns, codes and temperatures are made up for the test.
     sources = spark.createDataFrame(

@@ -49,6 +49,17 @@ def test_field_of_another_type_is_null_alone(spark):
         assert filled == ({1.5, 2.5} if i < 4 else {"x", 2.5}), texts[i]
 
 
+def test_only_plain_decimals_are_numbers(spark):
+    texts = ["378.", "-.5", "+2", " 7 ", "1.5d", "2f", "0x1p3", "NaN", "Infinity", "1.2.3", "-", ""]
+    lines = [("a.csv", 1, "time,temperature_2m (°C),is_day ()")]
+    lines += [("a.csv", i + 2, f"2024-01-01T{i:02d}:00,{text},{text}") for i, text in enumerate(texts)]
+    frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    cities = spark.createDataFrame([("a.csv", "AAA")], "file_name string, city string")
+    rows = parse_exports(frame, cities).orderBy("time").collect()
+    assert [r.temperature_2m_C for r in rows] == [378.0, -0.5, 2.0, 7.0] + [None] * 8
+    assert [r.is_day for r in rows][2:] == [2, 7] + [None] * 8
+
+
 def test_exports_of_one_name_in_two_folders(spark, tmp_path):
     for year in ("2023", "2024"):
         (tmp_path / year).mkdir()
