@@ -52,12 +52,6 @@ def yearly_avg_temp(data: DataFrame, since: str | None = None) -> DataFrame:
     )
 
 
-YEARLY_AVG_TEMP_SQL = """
-SELECT DISTINCT city, CAST(year(time) AS INTEGER) AS year,
-       avg(temperature_2m_C) OVER (PARTITION BY city, year(time)) AS avg_temp_yearly
-FROM hourly_weather
-"""
-
 YEARLY_AVG_TEMP_SINCE_1980_SQL = """
 SELECT city, CAST(year(time) AS INTEGER) AS year, avg(temperature_2m_C) AS avg_temp_yearly
 FROM hourly_weather
@@ -300,21 +294,6 @@ def snowfall_rank(data: DataFrame, winter_months_only: bool = False) -> DataFram
     )
 
 
-WINTER_SNOWFALL_RANK_SQL = """
-SELECT city, year,
-       CAST(RANK() OVER (PARTITION BY year ORDER BY total_snowfall DESC NULLS LAST) AS INTEGER)
-           AS snowfall_rank,
-       total_snowfall
-FROM (
-    SELECT city, CAST(year(time) AS INTEGER) AS year, sum(snowfall_cm) AS total_snowfall
-    FROM hourly_weather
-    WHERE city IS NOT NULL AND month(time) IN (12, 1, 2)
-    GROUP BY city, year(time)
-) AS subquery
-ORDER BY year NULLS FIRST, snowfall_rank, city
-"""
-
-
 def _mean_cloud_cover(data: DataFrame, since: str) -> DataFrame:
     return (
         data.where(at_or_after(F.col("time"), since))
