@@ -22,10 +22,10 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | {"p", "li", "dt", "dd", "pre", "blockquote", "figcaption", "caption", "td", "th", "summary", "address"}
-_CONTAINERS = {
-    "html", "body", "main", "article", "section", "div", "nav", "header", "footer", "aside", "form", "fieldset",
-    "ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "figure", "details", "dialog", "menu", "center", "button",
-}
+_CONTAINERS = set(
+    "html body main article section div nav header footer aside form fieldset ul ol dl table thead tbody tfoot tr"
+    " figure details dialog menu center button".split()
+)
 _BREAKS = {"br", "wbr", "img", "input"}
 
 # Elements that one of the same kind closes, up to the nearest of the second set.
