@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from skyledger.operators import windows
 from skyledger.operators.quality import repeated_readings as find_repeated_readings
 from skyledger.plans.ingest import table_counts
+from skyledger.plans.releases import Releases
 from skyledger.plans.storage import Warehouse
+from skyledger.plans.summary_updates import build_history
 from skyledger.schemas import OBSERVATION_COLUMNS, PROCESSED_COLUMNS
 from skyledger.session import cut_lineage
 from skyledger.sources.messages import (
@@ -25,7 +27,7 @@ from skyledger.sources.messages import (
     trim_observations as trim,
 )
 from skyledger.sources.tables import CITY_SOURCES, HOURLY_WEATHER, OBSERVATION_MESSAGES, read_table, table_path
-from skyledger.streaming import anomalies, compaction, consumer, corrections
+from skyledger.streaming import anomalies, compaction, consumer, corrections, live_history
 from skyledger.streaming.replay import replay_archive, replay_in_time_order
 
 # Offset slices a replay is cut into; the late-data report cuts finer so
@@ -35,6 +37,8 @@ LATE_DATA_SLICES = 8
 # Trigger of the consumer run; the command-line consumer uses one minute.
 LIVE_TRIGGER = "1 second"
 OUTBOX_TABLE = "outbox"
+# Each slice of the live history run updates the summary tables.
+HISTORY_SLICES = 2
 
 
 def _archive(data_dir: str) -> str:
@@ -304,6 +308,24 @@ def corrected_live_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.read_corrected_windows(warehouse)
 
 
+def live_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the topic into the stored hourly history and its summary tables;
+    returns the hours that the fact table gains."""
+    releases = Releases(Warehouse.for_run(spark, "live-history"))
+    build_history(releases, read_table(spark, data_dir, HOURLY_WEATHER))
+    sources = read_table(spark, data_dir, CITY_SOURCES)
+    replay_archive(
+        spark,
+        _records(spark, data_dir),
+        releases.warehouse.path("_landing"),
+        HISTORY_SLICES,
+        lambda path: consumer.run_until_done(
+            [live_history.start_live_history(archived_records(spark, path), sources, releases)]
+        ),
+    )
+    return live_history.read_live_hours(releases)
+
+
 def compact_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic in several micro-batches, compact its
     tables, and return the windows with their revisions before and after."""

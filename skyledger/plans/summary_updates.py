@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import day_label, winter_flag
 from skyledger.operators import marts
 from skyledger.plans.ingest import FACT_PARTITIONING, parsed_exports
-from skyledger.plans.releases import Releases
+from skyledger.plans.releases import Releases, StoredTable
 from skyledger.plans.storage import CLOUDY_SEASON_TABLE, FACT_TABLE, WIND_TABLE, WINTER_TABLE, Warehouse
 from skyledger.session import cut_lineage
 from skyledger.sources.tables import HOURLY_WEATHER, read_table
@@ -54,28 +54,39 @@ def append_history(releases: Releases, rows: DataFrame) -> DataFrame:
     before = releases.latest().tables
     added = releases.write(rows, FACT_TABLE, FACT_PARTITIONING)
     added_sums = releases.write(marts.daily_rollup(releases.read_stored(FACT_TABLE, added)), DAILY_SUMS_TABLE)
-    new_days = releases.read_stored(DAILY_SUMS_TABLE, added_sums).select(
+    days = releases.read_stored(DAILY_SUMS_TABLE, added_sums).select("city", "day")
+    sums = before[DAILY_SUMS_TABLE] + added_sums
+    written, changes = summarise_days(releases, sums, days)
+    releases.publish({FACT_TABLE: before[FACT_TABLE] + added, DAILY_SUMS_TABLE: sums, **written})
+    return changes
+
+
+def summarise_days(releases: Releases, sums: StoredTable, days: DataFrame) -> tuple[dict[str, StoredTable], DataFrame]:
+    """Compute anew the summary rows that the given ``city`` and ``day`` belong
+    to, from the daily ``sums``, and keep all others.
+
+    Returns the three tables, stored but not yet published, and the old and new
+    values of the rows.  A row whose last hours are gone leaves its table."""
+    before = releases.latest().tables
+    days = days.select(
         "city",
         F.year("day").alias("year"),
         winter_flag(F.col("day")).alias("winter"),
         day_label(F.col("day")).alias("day"),
     )
-    sums = before[DAILY_SUMS_TABLE] + added_sums
     parts = releases.read_stored(DAILY_SUMS_TABLE, sums).withColumn("year", F.year("day"))
-    affected = _matching(parts, new_days, ("city", "year"), "left_semi")
+    affected = _matching(parts, days, ("city", "year"), "left_semi")
     totals = [F.sum(name).alias(name) for name in parts.columns if name not in ("city", "day", "year")]
     # Several parts may hold hours of one day; the yearly rain total needs whole days.
     summaries = marts.summaries_from_rollup(cut_lineage(affected.groupBy("city", "day").agg(*totals)))
     written, changes = {}, []
     for name, keys in SUMMARY_KEYS.items():
         old = releases.read_stored(name, before[name])
-        new = cut_lineage(_matching(summaries[name], new_days, keys, "left_semi"))
-        kept = _matching(old, new_days, keys, "left_anti")
+        new = cut_lineage(_matching(summaries[name], days, keys, "left_semi"))
+        kept = _matching(old, days, keys, "left_anti")
         written[name] = releases.write(kept.unionByName(new.select(old.columns)), name)
-        changes.append(_changes(name, _matching(old, new_days, keys, "left_semi"), new))
-    result = cut_lineage(reduce(DataFrame.unionByName, changes))
-    releases.publish({FACT_TABLE: before[FACT_TABLE] + added, DAILY_SUMS_TABLE: sums, **written})
-    return result
+        changes.append(_changes(name, _matching(old, days, keys, "left_semi"), new))
+    return written, cut_lineage(reduce(DataFrame.unionByName, changes))
 
 
 def _changes(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
