@@ -9,6 +9,8 @@ the consumer stored; batch jobs decode the same records directly.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from skyledger.sources.messages import (
     trim_observations as trim,
 )
 from skyledger.sources.tables import CITY_SOURCES, HOURLY_WEATHER, OBSERVATION_MESSAGES, read_table, table_path
-from skyledger.streaming import anomalies, compaction, consumer, corrections, live_history
+from skyledger.streaming import anomalies, compaction, consumer, corrections, live_history, repair
 from skyledger.streaming.replay import replay_archive, replay_in_time_order
 
 # Offset slices a replay is cut into; the late-data report cuts finer so
@@ -39,6 +41,8 @@ LIVE_TRIGGER = "1 second"
 OUTBOX_TABLE = "outbox"
 # Each slice of the live history run updates the summary tables.
 HISTORY_SLICES = 2
+# Records from this moment on are replayed by default.
+REPLAY_START = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
 def _archive(data_dir: str) -> str:
@@ -326,6 +330,20 @@ def live_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_history.read_live_hours(releases)
 
 
+def replay_from_time(spark: SparkSession, data_dir: str, start: datetime = REPLAY_START) -> DataFrame:
+    """Store the topic's observations, then read the topic again from the first
+    record at or after ``start`` of each partition, as after a consumer fault;
+    returns the repaired table."""
+    warehouse = Warehouse.for_run(spark, "repair")
+    archive = _archive(data_dir)
+    consumer.run_until_done([repair.start_records_table(archived_records(spark, archive), warehouse)])
+    offsets = repair.starting_offsets(_records(spark, data_dir), start)
+    consumer.run_until_done([repair.start_replay(archived_records(spark, archive), offsets, warehouse)])
+    return repair.read_records(warehouse).select(
+        "topic", "partition", "offset", "replayed", "location_name", "last_updated", "temp_c"
+    )
+
+
 def compact_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the topic in several micro-batches, compact its
     tables, and return the windows with their revisions before and after."""
