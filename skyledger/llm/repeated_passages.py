@@ -13,9 +13,11 @@ index has its strings spread by their own hashes instead."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,36 +35,44 @@ GRAM_BYTES = 16
 # other grams, so a gram with more than half is not indexed.
 INDEX_BYTES = 1 << 21
 
+# Grams are looked at in so many shares, one after the other, so that only one
+# share's passages are on disk at a time.  Each share reads the documents anew.
+GRAM_SHARES = 2
+
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256).astype(np.uint64)
-_PLACE_BITS = np.uint64(30)
+# Low bits of a hash, enough for any place in a block.
+_PLACES = np.uint64((1 << 30) - 1)
 
 
-def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
+def anchors(block: TextBlock, share: int = 0, shares: int = 1) -> tuple[np.ndarray, ...]:
     """The passages of each text: text number, hashes of the gram and of the
-    whole passage, and the first start and the number of its 50-byte strings."""
+    whole passage, and the first start and the number of its 50-byte strings.
+    Only those whose gram belongs to this one of so many shares."""
     n_starts = len(block.data) - MATCH_BYTES + 1
     if n_starts <= 0:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    places = np.arange(len(block.data) - GRAM_BYTES + 1)
     ranges = RangeHashes(_CODES[block.data])
-    hashes = mixed(ranges.of(places, places + GRAM_BYTES))
+    hashes = mixed(ranges.of_length(GRAM_BYTES))
     # The place in the low bits breaks ties and tells where the smallest is.
-    least = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
+    least = hashes & ~_PLACES
+    least |= np.arange(len(hashes), dtype=np.uint64)
     window, size = MATCH_BYTES - GRAM_BYTES + 1, 1
     while 2 * size <= window:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     least = np.minimum(least[:n_starts], least[window - size :][:n_starts])
-    gram = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
-    text = np.repeat(np.arange(block.n_texts), np.diff(block.offsets))[:n_starts]
-    starts = np.flatnonzero(np.arange(n_starts) + MATCH_BYTES <= block.offsets[1:][text])
-    if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    text, gram = text[starts], gram[starts]
-    first = np.flatnonzero(np.concatenate(([True], (np.diff(gram) != 0) | (np.diff(text) != 0))))
-    count = np.diff(np.concatenate((first, [len(starts)])))
-    begins = starts[first]
+    # A passage ends where the gram changes or the text has no further string.
+    ends = block.offsets[1:]
+    last = np.maximum(ends - MATCH_BYTES + 1, block.offsets[:-1])
+    cuts = np.unique(np.concatenate((np.flatnonzero(least[1:] != least[:-1]) + 1, block.offsets, last, [n_starts])))
+    cuts = cuts[cuts <= n_starts]
+    begins, count = cuts[:-1], np.diff(cuts)
+    text = np.searchsorted(block.offsets, begins, side="right") - 1
+    gram = hashes[(least[begins] & _PLACES).astype(np.int64)]
+    # The leading bits are small, as the smallest hash was chosen by them.
+    chosen = (begins + MATCH_BYTES <= ends[text]) & ((gram & _PLACES) % np.uint64(shares) == share)
+    begins, count, text, gram = begins[chosen], count[chosen], text[chosen], gram[chosen]
     passage = mixed(ranges.of(begins, begins + count + MATCH_BYTES - 1)).view(np.int64)
-    return text[first], hashes[gram[first]].view(np.int64), passage, begins - block.offsets[text[first]], count
+    return text, gram.view(np.int64), passage, begins - block.offsets[text], count
 
 
 def settle_copies(
@@ -71,15 +81,15 @@ def settle_copies(
     """Rows (gram, passage, document, at, count, covered) of consecutive passages.
 
     A passage that a smaller document among these also has is covered; covered
-    neighbours become one row, under a gram of their own, so that a passage
-    found everywhere does not gather in one place."""
+    passages whose strings follow each other become one row, under a gram of their
+    own, so that a passage found everywhere does not gather in one place."""
     order = np.lexsort((documents, passage, gram))
     same = (np.diff(gram[order]) == 0) & (np.diff(passage[order]) == 0)
     leaders = np.flatnonzero(np.concatenate(([True], ~same))[: len(order)])
     smallest = np.repeat(documents[order][leaders], np.diff(np.append(leaders, len(order))))
     covered = np.zeros(len(order), bool)
     covered[order] = documents[order] > smallest
-    joined = covered[1:] & covered[:-1] & (np.diff(documents) == 0)
+    joined = covered[1:] & covered[:-1] & (np.diff(documents) == 0) & (at[1:] == at[:-1] + count[:-1])
     first = np.flatnonzero(np.concatenate(([True], ~joined))[: len(order)])
     total = np.add.reduceat(count, first) if len(first) else count
     covered, documents, at = covered[first], documents[first], at[first]
@@ -87,17 +97,15 @@ def settle_copies(
     return [np.where(covered, own, gram[first]), passage[first], documents, at, total, covered]
 
 
-def smallest_documents(passages: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
-    """For each passage and each 50-byte string in it, the smallest document
-    whose passage holds that string."""
-    text = np.frombuffer(b"".join(passages), np.uint8)
-    sizes = np.fromiter(map(len, passages), np.int64, len(passages))
+def smallest_documents(text: np.ndarray, sizes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of each passage, the smallest document whose passage
+    holds that string.  Passages of these ``sizes`` follow each other in ``text``."""
     counts, begins = sizes - MATCH_BYTES + 1, np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(passages)), counts)
+    owner = np.repeat(np.arange(len(sizes)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = begins[owner] + within
     strings = np.lib.stride_tricks.sliding_window_view(text, MATCH_BYTES)[starts]
-    order = np.argsort(np.ascontiguousarray(strings).view(f"V{MATCH_BYTES}").ravel(), kind="stable")
+    order = np.argsort(np.ascontiguousarray(strings).view(f"S{MATCH_BYTES}").ravel(), kind="stable")
     ordered = strings[order]
     before = np.where(within > 0, text[starts - 1].astype(np.int64), -1)[order]
     new_string = np.concatenate(([True], (ordered[1:] != ordered[:-1]).any(axis=1)))
@@ -107,7 +115,7 @@ def smallest_documents(passages: list[bytes], documents: np.ndarray) -> list[np.
     smallest = np.minimum.reduceat(sampled, string_runs)
     result = np.empty(len(owner), np.int64)
     result[order] = smallest[np.cumsum(new_string) - 1]
-    return np.split(result, np.cumsum(counts)[:-1])
+    return result
 
 
 def _passages(docs: DataFrame) -> DataFrame:
@@ -115,17 +123,23 @@ def _passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            rows = []
-            for doc_id, text, grams in zip(*[c.to_pylist() for c in batch.columns]):
-                data = text.encode()
-                rows += [
-                    (g["gram"], doc_id, g["at"], data[g["at"] : g["at"] + g["n"] + MATCH_BYTES - 1]) for g in grams
-                ]
-            columns = list(zip(*rows)) or [[]] * 4
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["gram", "doc_id", "at", "passage"]
-            )
+            first = 0
+            for block in text_blocks(batch.column(1)):
+                lists = batch.column(2).slice(first, block.n_texts)
+                text = np.repeat(np.arange(block.n_texts), pc.list_value_length(lists).to_numpy())
+                gram, at, n = (pc.struct_field(lists.flatten(), name).to_numpy() for name in ("gram", "at", "n"))
+                sizes = n.astype(np.int64) + MATCH_BYTES - 1
+                ends = np.cumsum(sizes)
+                places = np.repeat(block.offsets[text] + at - (ends - sizes), sizes) + np.arange(sizes.sum())
+                offsets = np.concatenate(([0], ends)).astype(np.int32)
+                passage = pa.Array.from_buffers(
+                    pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(block.data[places])]
+                )
+                ids = batch.column(0).to_numpy()[first : first + block.n_texts]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(gram), pa.array(ids[text]), pa.array(at), passage], ["gram", "doc_id", "at", "passage"]
+                )
+                first += block.n_texts
 
     return docs.mapInArrow(cut, "gram bigint, doc_id bigint, at int, passage binary")
 
@@ -152,7 +166,7 @@ def _strings(docs: DataFrame) -> DataFrame:
 
 def _covered_strings(docs: DataFrame) -> DataFrame:
     """Of the listed places, the 50-byte strings that an earlier document also has."""
-    strings = cut_lineage(_strings(docs))
+    strings = _stored(_strings(docs))
     least = strings.groupBy("gram", "hash").agg(F.min("doc_id").alias("least"))
     return (
         strings.join(least, ["gram", "hash"])
@@ -164,13 +178,14 @@ def _covered_strings(docs: DataFrame) -> DataFrame:
 def _covered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of passages sorted by gram, the ranges that an earlier document also has."""
 
-    def compared(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
-        _, doc_ids, at, passages = zip(*rows)
-        doc_ids, at = np.array(doc_ids, np.int64), np.array(at, np.int64)
-        least = smallest_documents(list(passages), doc_ids)
-        sizes = np.fromiter(map(len, least), np.int64, len(least))
-        owner = np.repeat(np.arange(len(least)), sizes)
-        earlier = np.concatenate(least) < doc_ids[owner]
+    def compared(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(parts)
+        doc_ids, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
+        block = next(text_blocks(rows["passage"], 1 << 40))
+        lengths = np.diff(block.offsets)
+        sizes = lengths - MATCH_BYTES + 1
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        earlier = smallest_documents(block.data, lengths, doc_ids) < doc_ids[owner]
         begins = np.zeros(len(earlier) + 1, bool)
         begins[np.cumsum(sizes)] = begins[0] = True
         first, end = run_starts(earlier, begins), run_ends(earlier, begins)
@@ -184,34 +199,51 @@ def _covered_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["doc_id", "start", "end"],
         )
 
-    rows, size = [], 0
+    # Passages are compared once they fill half an index, where the next gram begins.
+    parts, size, last = [], 0, None
     for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns]):
-            if size >= INDEX_BYTES // 2 and row[0] != rows[-1][0]:
-                yield compared(rows)
-                rows, size = [], 0
-            rows.append(row)
-            size += len(row[3])
-    if rows:
-        yield compared(rows)
-
-
-def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Byte ranges of each document that an earlier one also holds.
-
-    Returns (``doc_id``, ``spans``): for each document that has any, the ranges
-    (``start``, ``end``, end exclusive, ascending, possibly overlapping) covered
-    by 50-byte strings that also start in a document with a smaller id.
-    Documents are judged on the input; matches never cross documents.  NULL and
-    shorter texts have none.  Ids are distinct integers."""
-    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+        if not len(batch):
+            continue
+        gram = batch["gram"].to_numpy()
+        ends = size + np.cumsum(pc.binary_length(batch["passage"]).to_numpy().astype(np.int64))
+        new_gram = np.flatnonzero(gram[1:] != gram[:-1]) + 1
+        if last is not None and gram[0] != last:
+            new_gram = np.concatenate(([0], new_gram))
+        before = np.concatenate(([size], ends[:-1]))[new_gram]
+        first = done = 0
+        while (i := int(np.searchsorted(before, done + INDEX_BYTES // 2))) < len(before):
+            cut = int(new_gram[i])
+            yield compared([*parts, batch.slice(first, cut - first)])
+            parts, first, done = [], cut, int(before[i])
+        parts.append(batch.slice(first))
+        size, last = int(ends[-1]) - done, gram[-1]
+    if parts:
+        yield compared(parts)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """:func:`cut_lineage`, after which the shuffle files behind ``df`` are deleted
+    at once instead of when Spark next notices that nothing refers to them."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name)
+    conf.set(name, "true")
+    try:
+        return cut_lineage(df)
+    finally:
+        conf.set(name, before)
+
+
+def _met_passages(docs: DataFrame, share: int) -> DataFrame:
+    """Of one share of the grams, the passages that an earlier document has too
+    (``covered``) and those of grams with different text around them; ``spread``
+    tells the grams with too many passages for one index."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, first = batch.column(0).to_numpy(), 0
             for block in text_blocks(batch.column(1)):
-                number, gram, passage, at, count = anchors(block)
-                columns = settle_copies(ids[first : first + block.n_texts][number], gram, passage, at, count)
+                number, *rest = anchors(block, share, GRAM_SHARES)
+                columns = settle_copies(ids[first : first + block.n_texts][number], *rest)
                 kinds = (np.int64, np.int64, np.int64, np.int32, np.int32, bool)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c.astype(kind)) for c, kind in zip(columns, kinds)],
@@ -221,17 +253,37 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     same_gram, same_passage = Window.partitionBy("gram"), Window.partitionBy("gram", "hash")
     places = docs.mapInArrow(choose, "gram bigint, hash bigint, doc_id bigint, at int, n int, covered boolean")
-    met = places.withColumns(
-        {
-            "covered": F.col("covered") | (F.col("doc_id") > F.min("doc_id").over(same_passage)),
-            "differ": (F.min("hash").over(same_gram) < F.max("hash").over(same_gram))
-            & (F.min("doc_id").over(same_gram) < F.max("doc_id").over(same_gram)),
-            "spread": F.sum(F.when(~F.col("covered"), F.col("n") + MATCH_BYTES - 1)).over(same_gram) > INDEX_BYTES // 2,
-        }
-    ).filter("covered OR differ")
+    return (
+        places.withColumns(
+            {
+                "covered": F.col("covered") | (F.col("doc_id") > F.min("doc_id").over(same_passage)),
+                "differ": (F.min("hash").over(same_gram) < F.max("hash").over(same_gram))
+                & (F.min("doc_id").over(same_gram) < F.max("doc_id").over(same_gram)),
+                "spread": F.sum(F.when(~F.col("covered"), F.col("n") + MATCH_BYTES - 1)).over(same_gram)
+                > INDEX_BYTES // 2,
+            }
+        )
+        .filter("covered OR differ")
+        .select("gram", "doc_id", "at", "n", "covered", "spread")
+    )
+
+
+def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Byte ranges of each document that an earlier one also holds.
+
+    Returns (``doc_id``, ``spans``): for each document that has any, the ranges
+    (``start``, ``end``, end exclusive, ascending, possibly overlapping) covered
+    by 50-byte strings that also start in a document with a smaller id.
+    Documents are judged on the input; matches never cross documents.  NULL and
+    shorter texts have none.  Ids are distinct integers."""
+    docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+
+    found = [_stored(_met_passages(docs, share)) for share in range(GRAM_SHARES)]
+    met = reduce(DataFrame.unionByName, found)
     place = F.struct("gram", "at", "n", "spread")
-    shared = cut_lineage(
-        met.groupBy("doc_id").agg(
+    # Dealt before they are grouped: lists of single rows would take more room.
+    shared = _stored(
+        met.repartition("doc_id").groupBy("doc_id").agg(
             F.collect_list(F.when(~F.col("covered"), place)).alias("open"),
             F.collect_list(
                 F.when(F.col("covered"), F.struct(F.col("at").alias("start"), (F.expr("at + n") + MATCH_BYTES - 1).alias("end")))
@@ -251,9 +303,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     spread = listed(lambda p: p.spread)
     if not spread.isEmpty():
         parts = parts.unionByName(_covered_strings(docs.join(spread, "doc_id")))
+    parts = _stored(parts)
     whole = shared.select("doc_id", F.inline("spans"))
     return (
         whole.unionByName(parts)
+        .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )

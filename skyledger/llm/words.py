@@ -45,6 +45,11 @@ class RangeHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._running[ends] - self._running[starts]) * self._inverses[starts]
 
+    def of_length(self, length: int) -> np.ndarray:
+        """Hashes of all ranges of that many elements, by start."""
+        sums = self._running[length:] - self._running[:-length]
+        return sums * self._inverses[: len(sums)]
+
     def without(self, starts: np.ndarray, ends: np.ndarray, left_out: np.ndarray) -> np.ndarray:
         """Hashes of ranges without the one element at ``left_out``."""
         head = (self._running[left_out] - self._running[starts]) * self._inverses[starts]
